@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortkit.plans import loyalty
+from cohortkit.plans import loyalty, subscriptions
 
 REPORTS = {
     "priciest_dishes": loyalty.priciest_dishes,
@@ -24,4 +24,33 @@ REPORTS = {
     "customer_360": loyalty.customer_360,
     "approx_spend_percentiles": loyalty.approx_spend_percentiles,
     "purchase_log_checks": loyalty.purchase_log_checks,
+    "plan_catalog": subscriptions.plan_catalog,
+    "customer_journeys": subscriptions.customer_journeys,
+    "plan_popularity": subscriptions.plan_popularity,
+    "customer_count": subscriptions.customer_count,
+    "starts_by_month_number": subscriptions.starts_by_month_number,
+    "starts_by_month": subscriptions.starts_by_month,
+    "plan_events_since": subscriptions.plan_events_since,
+    "plan_events_after": subscriptions.plan_events_after,
+    "churn_summary": subscriptions.churn_summary,
+    "never_paid_churn": subscriptions.never_paid_churn,
+    "plan_reach": subscriptions.plan_reach,
+    "event_mix_through": subscriptions.event_mix_through,
+    "plan_starts_in_year": subscriptions.plan_starts_in_year,
+    "mean_days_to_plan": subscriptions.mean_days_to_plan,
+    "days_to_plan_histogram": subscriptions.days_to_plan_histogram,
+    "downgrade_pairs": subscriptions.downgrade_pairs,
+    "churn_rate": subscriptions.churn_rate,
+    "immediate_churn": subscriptions.immediate_churn,
+    "next_plan_mix": subscriptions.next_plan_mix,
+    "plan_snapshot": subscriptions.plan_snapshot,
+    "upgraded_customers": subscriptions.upgraded_customers,
+    "days_to_plan_bands": subscriptions.days_to_plan_bands,
+    "downgraded_customers": subscriptions.downgraded_customers,
+    "journey_paths": subscriptions.journey_paths,
+    "plan_transition_matrix": subscriptions.plan_transition_matrix,
+    "monthly_active_subscribers": subscriptions.monthly_active_subscribers,
+    "cohort_retention": subscriptions.cohort_retention,
+    "approx_customers_per_plan": subscriptions.approx_customers_per_plan,
+    "subscription_log_checks": subscriptions.subscription_log_checks,
 }
