@@ -51,3 +51,12 @@ def truncated_percent(num, den) -> Column:
 def wide_decimal(value, scale: int = 12) -> Column:
     """Widen a decimal before averaging, so a large group's mean keeps its precision until rounded."""
     return _col(value).cast(DecimalType(24, scale))
+
+
+def mean_half_up(total_units, count, scale: int = 2, precision: int = 4) -> Column:
+    """Mean of values given as a whole-number ``total_units`` (the sum in units of 10^-scale) over
+    ``count``, rounded half away from zero to ``scale`` places; NULL when ``count`` is 0."""
+    t, c = _col(total_units).cast("long"), _col(count).cast("long")
+    q = floor_div(F.abs(t) * 2 + c, c * 2) * F.signum(t).cast("long")
+    value = q.cast("decimal(38,0)") / F.lit(10 ** scale).cast("decimal(38,0)")
+    return F.when(c > 0, value.cast(DecimalType(precision, scale)))

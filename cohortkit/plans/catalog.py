@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortkit.plans import loyalty, subscriptions
+from cohortkit.plans import loyalty, ratings, subscriptions
 
 REPORTS = {
     "priciest_dishes": loyalty.priciest_dishes,
@@ -53,4 +53,14 @@ REPORTS = {
     "cohort_retention": subscriptions.cohort_retention,
     "approx_customers_per_plan": subscriptions.approx_customers_per_plan,
     "subscription_log_checks": subscriptions.subscription_log_checks,
+    "best_sellers": ratings.best_sellers,
+    "unreviewed_count": ratings.unreviewed_count,
+    "top_critic_years": ratings.top_critic_years,
+    "supported_critic_years": ratings.supported_critic_years,
+    "supported_user_years": ratings.supported_user_years,
+    "dropped_years": ratings.dropped_years,
+    "consensus_years": ratings.consensus_years,
+    "consensus_year_sales": ratings.consensus_year_sales,
+    "game_constraint_violations": ratings.game_constraint_violations,
+    "profile_game_sales": ratings.profile_game_sales,
 }
