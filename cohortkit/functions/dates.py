@@ -12,7 +12,7 @@ def _col(c) -> Column:
 
 def parse_ymd(text) -> Column:
     """Read ``year-month-day`` text, one-digit month and day allowed; NULL when it does not parse."""
-    return F.try_to_date(_col(text), F.lit("y-M-d"))
+    return F.try_to_date(_col(text), "y-M-d")
 
 
 def utc_date(ts) -> Column:

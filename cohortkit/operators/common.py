@@ -23,20 +23,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096, index_col: str | None = None) -> DataFrame:
     """Replicate each row ``count_col`` times and drop the count column.
 
     Used after pre-aggregating identical rows into counts: the heavy work (joins, windows) runs on
     the compact form and only the final rows are multiplied out. Large counts are split into chunks
-    first, so no single generated array holds more than ``chunk`` elements.
+    first, so no single generated array holds more than ``chunk`` elements. With ``index_col``, the
+    copies are numbered 1..count in that column.
     """
     n = F.col(count_col).cast("long")
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
     out = (df.where(n > 0)
            .withColumn("_chunk", F.explode(chunks))
            .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-           .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))))
-    return out.drop(count_col, "_chunk", "_size", "_copy")
+           .withColumn("_copy_in_chunk", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))))
+    if index_col:
+        out = out.withColumn(index_col, F.col("_chunk") * chunk + F.col("_copy_in_chunk"))
+    return out.drop(count_col, "_chunk", "_size", "_copy_in_chunk")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortkit.plans import loyalty, ratings, subscriptions
+from cohortkit.plans import articles, loyalty, ratings, subscriptions
 
 REPORTS = {
     "priciest_dishes": loyalty.priciest_dishes,
@@ -63,4 +63,11 @@ REPORTS = {
     "consensus_year_sales": ratings.consensus_year_sales,
     "game_constraint_violations": ratings.game_constraint_violations,
     "profile_game_sales": ratings.profile_game_sales,
+    "article_archive": articles.article_archive,
+    "article_feed_draft": articles.article_feed_draft,
+    "article_feed": articles.article_feed,
+    "article_feed_strict": articles.article_feed_strict,
+    "distinct_news_rows": articles.distinct_news_rows,
+    "stage_articles": articles.stage_articles,
+    "normalize_article_descriptions": articles.normalize_article_descriptions,
 }

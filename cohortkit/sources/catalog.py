@@ -1,39 +1,82 @@
-"""Catalog tables: namespaces, replaced tables, appends and keyed merges.
+"""Catalog tables: namespaces, replaced tables, appends and materialised results.
 
-Tables are Parquet tables in the session catalog. A namespace may be given an explicit location
-(for example a folder on the cluster's shared storage); otherwise the warehouse location applies.
+A table is replaced by writing its new rows into a fresh, versioned folder and then pointing the
+catalog entry at that folder. Readers switch to the new rows in one catalog operation; the previous
+version's files are left in place (nothing is deleted by these helpers), so a failed load never
+leaves a half-written table and earlier versions remain available to a retention job.
+
+Tables created here are external (unmanaged): dropping the catalog entry never deletes data.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create namespace ``name`` if it is missing."""
+    """Create namespace ``name`` if it is missing, at ``location`` when given."""
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Drop-and-recreate semantics: table ``name`` holds exactly the rows of ``df`` afterwards."""
-    writer = df.write.mode("overwrite").format("parquet")
+def _split(name: str) -> tuple[str, str]:
+    if "." not in name:
+        raise ValueError(f"qualify table names with their namespace: {name!r}")
+    ns, table = name.split(".", 1)
+    return ns, table
+
+
+def table_home(spark: SparkSession, name: str) -> str:
+    """Folder under which the versions of table ``name`` are written: ``<namespace location>/<table>``."""
+    ns, table = _split(name)
+    location = spark.catalog.getDatabase(ns).locationUri
+    return f"{location.rstrip('/')}/{table}"
+
+
+def new_version_folder(spark: SparkSession, name: str) -> str:
+    return f"{table_home(spark, name)}/v{time.time_ns()}-{uuid.uuid4().hex[:12]}"
+
+
+def _point_at(spark: SparkSession, name: str, folder: str, fmt: str, df: DataFrame,
+              partition_by: list[str] | None, options: dict | None) -> None:
+    ns, table = _split(name)
+    if spark.catalog.tableExists(f"{ns}.{table}"):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise RuntimeError(f"{name} is a {kind} table; replace_table only swaps external tables")
+        spark.sql(f"DROP TABLE `{ns}`.`{table}`")
+    spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema, **(options or {}))
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet", options: dict | None = None) -> str:
+    """Table ``name`` holds exactly the rows of ``df`` afterwards; returns the new version's folder."""
+    spark = df.sparkSession
+    folder = new_version_folder(spark, name)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(folder)
+    _point_at(spark, name, folder, fmt, df, partition_by, options)
+    return folder
 
 
 def append_rows(df: DataFrame, name: str) -> None:
     """Append rows, cast by name to the table's column types (so text values are coerced)."""
     target = df.sparkSession.table(name).schema
     cast = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    cast.write.mode("append").format("parquet").insertInto(name)
+    cast.write.mode("append").insertInto(name)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Save a result as a table for later queries and return it read back from the table."""
-    replace_table(df, name)
+    replace_table(df, name, partition_by)
     return df.sparkSession.table(name)

@@ -17,7 +17,8 @@ from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spa
 ORDERED = {
     "priciest_dishes", "best_sellers", "top_critic_years", "supported_critic_years",
     "supported_user_years", "starts_by_month_number", "starts_by_month", "days_to_plan_histogram",
-    "days_to_plan_bands", "dropped_years", "consensus_year_sales",
+    "days_to_plan_bands", "dropped_years", "consensus_year_sales", "article_feed_draft", "article_feed",
+    "article_feed_strict",
 }
 
 # Ordered by a key with possible ties: compare as a multiset and check order separately.
