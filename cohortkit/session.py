@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,14 +45,23 @@ def build_session(master: str | None = None, app_name: str = "cohortkit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or write result files put them under this folder, which the cluster
-    shares between all executors. It is read from the session and never invented here.
+    Jobs that must cut lineage, keep streaming state or write result files put them under this
+    folder, which the cluster shares between all executors. It is read from the session. Only a
+    local-mode session that names none gets a private folder of its own (set once, on first use);
+    on a cluster a missing setting is an error, because a node-local folder would not survive the
+    loss of that node.
     """
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.conf.get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write files need a shared folder")
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
+        value = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
