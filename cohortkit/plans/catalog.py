@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortkit.plans import articles, loyalty, ratings, subscriptions
+from cohortkit.plans import articles, loyalty, ratings, streams, subscriptions
 
 REPORTS = {
     "priciest_dishes": loyalty.priciest_dishes,
@@ -70,4 +70,8 @@ REPORTS = {
     "distinct_news_rows": articles.distinct_news_rows,
     "stage_articles": articles.stage_articles,
     "normalize_article_descriptions": articles.normalize_article_descriptions,
+    "stream_purchase_ledger": streams.stream_purchase_ledger,
+    "stream_daily_revenue": streams.stream_daily_revenue,
+    "stream_loyalty_points": streams.stream_loyalty_points,
+    "stream_subscription_status": streams.stream_subscription_status,
 }
