@@ -331,3 +331,51 @@ def purchase_log_checks(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
         (("arrived_before_order",), F.col("received_at") < F.col("ordered_at")),
     ]
     return rule_counts(rows, rules)
+
+
+def batch_fingerprint(df: DataFrame) -> str:
+    """An order-independent fingerprint of a batch's rows (row count and two summed row hashes).
+
+    The same rows, in any order or layout, give the same fingerprint; it identifies a batch that was
+    already merged. Computed in one aggregate pass; only the one-row result reaches the driver.
+    """
+    cols = [F.col(c) for c in df.columns]
+    text = F.to_json(F.struct(*cols))
+    row = df.agg(F.count("*").alias("n"),
+                 F.coalesce(F.sum(F.xxhash64(text).cast("decimal(38,0)")), F.lit(0)).alias("h1"),
+                 F.coalesce(F.sum(F.hash(text).cast("decimal(38,0)")), F.lit(0)).alias("h2")).first()
+    return f"{row['n']}-{row['h1']}-{row['h2']}"
+
+
+def member_contributions(memberships: DataFrame, batch: str) -> DataFrame:
+    """Per non-NULL customer of one enrolment batch: earliest join date and number of rows."""
+    return (memberships.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.min("join_date").alias("join_date"), F.count("*").alias("enrolments"))
+            .select(F.lit(batch).alias("batch"), "customer_id", "join_date", "enrolments"))
+
+
+def registry_from(contributions: DataFrame) -> DataFrame:
+    """One row per customer: earliest join date over all merged batches and their total rows."""
+    return (contributions.groupBy("customer_id")
+            .agg(F.min("join_date").alias("join_date"), F.sum("enrolments").cast("long").alias("enrolments")))
+
+
+def merge_members(spark, memberships: DataFrame, registry_name: str) -> DataFrame:
+    """Merge one enrolment batch into the table ``<registry_name>_enrolments`` of per-batch
+    contributions (skipped when a batch with the same fingerprint was merged before) and rebuild the
+    registry table ``registry_name`` from it.
+
+    Minimum and sum do not depend on the order batches arrive in, so any merge order gives the same
+    registry. Returns the registry table.
+    """
+    from cohortkit.sources import catalog
+
+    contrib_name = f"{registry_name}_enrolments"
+    fingerprint = batch_fingerprint(memberships)
+    rows = member_contributions(memberships, fingerprint)
+    if not spark.catalog.tableExists(contrib_name):
+        catalog.replace_table(rows, contrib_name)
+    elif spark.table(contrib_name).where(F.col("batch") == fingerprint).limit(1).count() == 0:
+        catalog.append_rows(rows, contrib_name)
+    return catalog.materialize(registry_from(spark.table(contrib_name)), registry_name)

@@ -74,4 +74,9 @@ REPORTS = {
     "stream_daily_revenue": streams.stream_daily_revenue,
     "stream_loyalty_points": streams.stream_loyalty_points,
     "stream_subscription_status": streams.stream_subscription_status,
+    "load_diner_tables": loyalty.load_diner_tables,
+    "member_registry": loyalty.member_registry,
+    "load_subscription_log": subscriptions.load_subscription_log,
+    "load_game_catalog": ratings.load_game_catalog,
+    "materialize_year_leaderboards": ratings.materialize_year_leaderboards,
 }

@@ -7,10 +7,13 @@ defaults of the operator it calls.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import loyalty as ops
-from cohortkit.sources.tables import read_table
+from cohortkit.sources import catalog
+from cohortkit.sources.tables import read_table, read_table_checked
 
 
 def _purchases(spark, root):
@@ -100,3 +103,35 @@ def approx_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_log_checks(spark: SparkSession, root: str) -> DataFrame:
     return ops.purchase_log_checks(_purchases(spark, root), _dishes(spark, root))
+
+
+DINER_NAMESPACE = "diner"
+
+
+def load_diner_tables(spark: SparkSession, root: str, namespace: str = DINER_NAMESPACE,
+                      location: str | None = None) -> DataFrame:
+    """Load the till rows, enrolments and menu into ``<namespace>.purchases``, ``.members`` and
+    ``.menu``, replacing earlier loads. Each input is checked against its declared types first and
+    every row is written once, repeats and NULLs included. Returns the purchases table."""
+    sources = {name: read_table_checked(spark, root, name)
+               for name in ("diner_purchases", "memberships", "dishes")}
+    catalog.ensure_namespace(spark, namespace, location)
+    catalog.replace_table(sources["diner_purchases"].select("customer_id", "order_date", "product_id"),
+                          f"{namespace}.purchases")
+    catalog.replace_table(sources["memberships"].select("customer_id", "join_date"), f"{namespace}.members")
+    catalog.replace_table(sources["dishes"].select("product_id", "product_name", "price"), f"{namespace}.menu")
+    return spark.table(f"{namespace}.purchases")
+
+
+def member_registry(spark: SparkSession, root: str, namespace: str = DINER_NAMESPACE,
+                    registry: str | None = None, location: str | None = None) -> DataFrame:
+    """Merge the enrolment rows under ``root`` into a member registry (one row per customer:
+    earliest join date, number of enrolment rows) and return the registry. Merging the same rows
+    again changes nothing, and batches merge in any order to the same registry.
+
+    ``registry`` names the registry table within ``namespace``; by default each source folder feeds
+    a registry of its own, named after a digest of the folder path.
+    """
+    catalog.ensure_namespace(spark, namespace, location)
+    registry = registry or f"member_registry_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    return ops.merge_members(spark, read_table(spark, root, "memberships"), f"{namespace}.{registry}")

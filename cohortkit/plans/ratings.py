@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import ratings as ops
 from cohortkit.sources import catalog
-from cohortkit.sources.tables import read_table
+from cohortkit.sources.tables import read_table, read_table_checked
 
 
 def _sales(spark, root):
@@ -97,7 +97,8 @@ def load_game_catalog(spark: SparkSession, root: str, namespace: str = CATALOG_N
     counts per table. Returns the accepted sales rows, read back from the saved table.
     """
     catalog.ensure_namespace(spark, namespace, location)
-    sales, reviews = ops.screen_catalog(_sales(spark, root), _reviews(spark, root))
+    sales, reviews = ops.screen_catalog(read_table_checked(spark, root, "game_sales"),
+                                        read_table_checked(spark, root, "game_reviews"))
     sales_cols = ["game", "platform", "publisher", "developer", "games_sold", "year"]
     review_cols = ["game", "critic_score", "user_score"]
     catalog.replace_table(sales.where(F.col("rule").isNull()).select(*sales_cols), f"{namespace}.sales")

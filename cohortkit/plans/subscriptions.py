@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import subscriptions as ops
-from cohortkit.sources.tables import read_table
+from cohortkit.sources import catalog
+from cohortkit.sources.tables import read_table, read_table_checked
 
 
 def _subs(spark, root):
@@ -130,3 +131,19 @@ def approx_customers_per_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_log_checks(spark: SparkSession, root: str) -> DataFrame:
     return ops.subscription_log_checks(_subs(spark, root), _plans(spark, root))
+
+
+SUBSCRIPTION_NAMESPACE = "subscription"
+
+
+def load_subscription_log(spark: SparkSession, root: str, namespace: str = SUBSCRIPTION_NAMESPACE,
+                          location: str | None = None) -> DataFrame:
+    """Load the plan list and the plan-change log into ``<namespace>.plans`` and
+    ``.subscriptions``, replacing earlier loads; inputs are checked against their declared types and
+    every row is kept (repeats, unknown plan ids, NULLs). Returns the subscriptions table."""
+    plans = read_table_checked(spark, root, "plans")
+    subs = read_table_checked(spark, root, "subscriptions")
+    catalog.ensure_namespace(spark, namespace, location)
+    catalog.replace_table(plans.select("plan_id", "plan_name", "price"), f"{namespace}.plans")
+    catalog.replace_table(subs.select("customer_id", "plan_id", "start_date"), f"{namespace}.subscriptions")
+    return spark.table(f"{namespace}.subscriptions")

@@ -53,3 +53,26 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+class SchemaMismatch(ValueError):
+    """A table's stored columns do not have the declared names and types."""
+
+
+def check_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail unless the stored columns of ``name`` match its declared schema exactly.
+
+    Only file footers are read (no data), so the check is cheap at any table size.
+    """
+    stored = spark.read.parquet(table_path(root, name)).schema
+    declared = schema_of(name)
+    got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
+    if got != want:
+        raise SchemaMismatch(f"{name}: stored columns {got} differ from declared {want}")
+
+
+def read_table_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """:func:`read_table` after :func:`check_schema`, for load jobs that must reject a type change."""
+    check_schema(spark, root, name)
+    return read_table(spark, root, name)
