@@ -387,3 +387,72 @@ def subscription_log_checks(subs: DataFrame, plans: DataFrame) -> DataFrame:
                  .select(F.lit("same_day_conflict").alias("rule"),
                          F.coalesce("v", F.lit(0)).cast("long").alias("violations")))
     return row_rules.unionByName(repeats).unionByName(conflicts)
+
+
+# Billing rules of the payment schedule: plans billed every month and every year, and the plan
+# changes whose billing waits until the end of the month already paid.
+MONTHLY_PLANS = (BASIC, PRO_MONTHLY)
+ANNUAL_PLANS = (PRO_ANNUAL,)
+DEFERRED_CHANGES = ((PRO_MONTHLY, PRO_ANNUAL),)
+
+
+def payment_schedule(subs: DataFrame, plans: DataFrame, until: str | None = None,
+                     monthly: Sequence[int] = MONTHLY_PLANS, annual: Sequence[int] = ANNUAL_PLANS,
+                     deferred: Sequence[tuple[int, int]] = DEFERRED_CHANGES) -> DataFrame:
+    """Every payment implied by the plan log up to ``until`` (default: the last day of the log's
+    last month): customer_id, plan_id, payment_date, amount.
+
+    Each customer's plan in force on a day is that of :func:`history.day_states` (highest plan id
+    on a day with several starts). A monthly plan bills on its start date and then on the same day
+    of each later month, an annual plan every twelve months, until the customer's next plan starts.
+    Trial, churn and unknown plans bill nothing. A change from a monthly plan to a pricier plan
+    starts billing at once, with the price of the month already paid deducted from its first
+    payment; a change listed in ``deferred`` starts billing when the paid month ends instead.
+
+    Work is linear in the log and in the payments produced: the per-customer window runs on the
+    log collapsed to one row per customer and day.
+    """
+    prices = _plans(plans).groupBy("plan_id").agg(F.max("price").alias("price"))
+    states = hist.day_states(subs).join(F.broadcast(prices), "plan_id", "left")
+    if until is None:
+        until = states.agg(F.last_day(F.max("start_date"))).scalar()
+    horizon = F.lit(until).cast("date")
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    states = (states.where(F.col("start_date") <= horizon)
+              .withColumn("prev_plan", F.lag("plan_id").over(w))
+              .withColumn("prev_start", F.lag("start_date").over(w))
+              .withColumn("prev_price", F.lag("price").over(w)))
+
+    # The previous monthly plan's last payment before this change, and the end of the month it paid.
+    # months_between is fractional around short months, so test the neighbouring whole months too.
+    whole = F.floor(F.months_between("start_date", "prev_start")).cast("int")
+    on = [F.add_months("prev_start", whole + j) for j in (1, 0, -1)]
+    last_paid = F.when(on[0] < F.col("start_date"), on[0]).when(on[1] < F.col("start_date"), on[1]).otherwise(on[2])
+    prev_monthly = F.col("prev_plan").isin(*monthly)
+    is_deferred = F.lit(False)
+    for a, b in deferred:
+        is_deferred = is_deferred | ((F.col("prev_plan") == a) & (F.col("plan_id") == b))
+    first_bill = F.when(prev_monthly & is_deferred, F.add_months(last_paid, 1)).otherwise(F.col("start_date"))
+    credit = F.when(prev_monthly & ~is_deferred & (F.col("price") > F.col("prev_price")),
+                    F.col("prev_price")).otherwise(F.lit(0))
+    step = F.when(F.col("plan_id").isin(*annual), F.lit(12)).otherwise(F.lit(1))
+    stop = F.least(F.coalesce(F.date_sub("next_date", 1), horizon), horizon)
+
+    billable = (states.where(F.col("plan_id").isin(*monthly, *annual) & F.col("price").isNotNull())
+                .select("customer_id", "plan_id", "price", first_bill.alias("first_bill"),
+                        credit.alias("credit"), step.alias("step"), stop.alias("stop"))
+                .where(F.col("first_bill") <= F.col("stop")))
+    count = (F.floor(F.months_between("stop", "first_bill") / F.col("step"))).cast("int")
+    bills = (billable.withColumn("k", F.explode(F.sequence(F.lit(0), count + 1)))
+             .withColumn("payment_date", F.add_months("first_bill", F.col("k") * F.col("step")))
+             .where(F.col("payment_date") <= F.col("stop")))
+    amount = F.when(F.col("k") == 0, F.col("price") - F.col("credit")).otherwise(F.col("price"))
+    return bills.select("customer_id", "plan_id", "payment_date", amount.cast("decimal(10,2)").alias("amount"))
+
+
+def monthly_revenue(subs: DataFrame, plans: DataFrame, until: str | None = None) -> DataFrame:
+    """Payments and amount billed per customer and calendar month (month given by its first day)."""
+    return (payment_schedule(subs, plans, until)
+            .groupBy("customer_id", F.trunc("payment_date", "month").alias("month"))
+            .agg(F.count("*").cast("long").alias("payments"),
+                 F.sum("amount").cast("decimal(12,2)").alias("amount")))

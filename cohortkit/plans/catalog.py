@@ -79,4 +79,5 @@ REPORTS = {
     "load_subscription_log": subscriptions.load_subscription_log,
     "load_game_catalog": ratings.load_game_catalog,
     "materialize_year_leaderboards": ratings.materialize_year_leaderboards,
+    "monthly_revenue": subscriptions.monthly_revenue,
 }

@@ -147,3 +147,8 @@ def load_subscription_log(spark: SparkSession, root: str, namespace: str = SUBSC
     catalog.replace_table(plans.select("plan_id", "plan_name", "price"), f"{namespace}.plans")
     catalog.replace_table(subs.select("customer_id", "plan_id", "start_date"), f"{namespace}.subscriptions")
     return spark.table(f"{namespace}.subscriptions")
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and amount billed per customer and month, over the whole log."""
+    return ops.monthly_revenue(_subs(spark, root), _plans(spark, root))
