@@ -80,4 +80,5 @@ REPORTS = {
     "load_game_catalog": ratings.load_game_catalog,
     "materialize_year_leaderboards": ratings.materialize_year_leaderboards,
     "monthly_revenue": subscriptions.monthly_revenue,
+    "payment_schedule": subscriptions.payment_schedule,
 }

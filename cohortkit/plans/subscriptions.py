@@ -152,3 +152,8 @@ def load_subscription_log(spark: SparkSession, root: str, namespace: str = SUBSC
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Payments and amount billed per customer and month, over the whole log."""
     return ops.monthly_revenue(_subs(spark, root), _plans(spark, root))
+
+
+def payment_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment the plan log implies: customer, plan, payment date and amount."""
+    return ops.payment_schedule(_subs(spark, root), _plans(spark, root))
