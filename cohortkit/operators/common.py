@@ -61,3 +61,24 @@ def rule_counts(df: DataFrame, rules: Sequence[tuple[tuple[str, ...], Column]],
                         F.col(f"_r{i}").cast("long").alias(value))
                for i, (names, _) in enumerate(rules)]
     return agg.select(F.inline(F.array(*entries)))
+
+
+def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[str] = (),
+                keep: str = "first") -> DataFrame:
+    """Remove duplicates: whole identical rows when ``keys`` is None, otherwise keep one row per key.
+
+    The surviving row of a key is the one first (``keep="first"``) or last (``keep="last"``) in
+    ``order_by`` order, ties broken by the remaining columns, so the result is deterministic. It is
+    found with a grouped minimum or maximum of a struct, which Spark combines partially in every task
+    before the shuffle: a key held by a large share of the rows is reduced map-side instead of being
+    sorted whole in one task, as a window would do.
+    """
+    if keys is None:
+        return df.distinct()
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    ranked = F.struct(*[F.col(c) for c in [*order_by, *rest]])
+    pick = F.min(ranked) if keep == "first" else F.max(ranked)
+    out = df.groupBy(*keys).agg(pick.alias("_row"))
+    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])

@@ -89,3 +89,26 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, bucket_bits: int = 2
         kept = kept.withColumn(key_col, stable_key(seed, F.col("_text"), F.col("_copy")))
         return kept.select(key_col, *cols)
     return kept.select(*cols)
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int, cols: list[str] | None = None) -> DataFrame:
+    """About ``fraction`` of the rows, kept when a seeded hash of ``cols`` (default: all columns)
+    falls below the matching threshold. A single filter, no shuffle; the same rows are kept in any
+    layout, and identical rows are kept or dropped together."""
+    if not 0 <= fraction <= 1:
+        raise ValueError("fraction must lie in [0, 1]")
+    cols = cols or df.columns
+    h = F.xxhash64(F.lit(seed), content_text(cols))
+    # Compare the hash's top 53 bits (as a non-negative long) with fraction * 2**53.
+    top = F.shiftrightunsigned(h, 11)
+    return df.where(top < F.lit(int(fraction * (1 << 53))))
+
+
+def with_surrogate_key(df: DataFrame, keys: list[str], name: str = "article_key", seed: int = 0) -> DataFrame:
+    """Add ``name``: a UUID-shaped key derived from the ``keys`` columns, equal on every rerun.
+
+    Unique when the ``keys`` values are unique; for tables without a natural key, number identical
+    rows first with :func:`row_identity` and include its copy column in ``keys``.
+    """
+    text = content_text(keys)
+    return df.withColumn(name, uuid_layout(F.md5(F.concat_ws("\u001f", F.lit(str(seed)), text))))

@@ -36,6 +36,10 @@ class KeyedChangelog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self.schema.fields]
         out = rows.select(*cols).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        if self.partition_by:
+            # Cluster rows by the layout columns first, so each folder gets one file per batch
+            # rather than one per shuffle partition.
+            out = out.repartition(*self.partition_by)
         writer = out.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
