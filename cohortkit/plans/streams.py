@@ -21,10 +21,11 @@ def _till(spark, root, max_files):
                        max_files_per_trigger=max_files)
 
 
-def _wait(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _wait(queries) -> None:
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def stream_purchase_ledger(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -37,25 +38,30 @@ def stream_purchase_ledger(spark: SparkSession, root: str, state_dir: str | None
 
 
 def stream_daily_revenue(spark: SparkSession, root: str, state_dir: str | None = None,
+                         compact_every: int = 50,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or run_folder(spark, "daily_revenue_stream")
     _wait(jobs.start_daily_revenue(_till(spark, root, max_files_per_trigger),
-                                   read_table(spark, root, "dishes"), state_dir))
+                                   read_table(spark, root, "dishes"), state_dir,
+                                   compact_every=compact_every))
     return jobs.daily_revenue_table(spark, state_dir)
 
 
 def stream_loyalty_points(spark: SparkSession, root: str, state_dir: str | None = None,
+                          compact_every: int = 50,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or run_folder(spark, "loyalty_points_stream")
     _wait(jobs.start_loyalty_points(_till(spark, root, max_files_per_trigger),
-                                    read_table(spark, root, "dishes"), state_dir))
+                                    read_table(spark, root, "dishes"), state_dir,
+                                    compact_every=compact_every))
     return jobs.loyalty_points_table(spark, state_dir)
 
 
 def stream_subscription_status(spark: SparkSession, root: str, state_dir: str | None = None,
+                               compact_every: int = 50,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or run_folder(spark, "subscription_status_stream")
     log = read_stream(spark, root, "subscriptions", glob="subscriptions*.parquet",
                       max_files_per_trigger=max_files_per_trigger)
-    _wait(jobs.start_subscription_status(log, state_dir))
+    _wait(jobs.start_subscription_status(log, state_dir, compact_every=compact_every))
     return jobs.subscription_status_table(spark, state_dir)

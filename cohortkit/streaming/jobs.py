@@ -6,6 +6,9 @@ offsets and aggregation state, and the result lives beside it. The ``*_table`` f
 result. No job sets a watermark: a row counts for its own day or customer however late it comes,
 and state is bounded by the number of keys (days, customers, day-customer pairs), not by time.
 
+Result tables are keyed change logs; ``compact_every`` sets how many micro-batches pass between
+snapshots that keep their reads short (see :mod:`cohortkit.streaming.changelog`).
+
 Trigger defaults to ``availableNow`` (process everything that has landed, in bounded micro-batches,
 then stop), which suits scheduled runs; pass ``{"processingTime": "1 minute"}`` to run continuously.
 """
@@ -21,13 +24,13 @@ from cohortkit.operators.common import bounded_broadcast
 from cohortkit.streaming.changelog import KeyedChangelog
 
 LEDGER_SCHEMA = "customer_id string, order_date date, product_name string, price int, member string"
-PAIR_SCHEMA = "order_date date, customer_id string, items long, revenue long, priced long"
-DAY_SCHEMA = "order_date date, items long, revenue long, customers long"
 POINTS_SCHEMA = "customer_id string, points long"
 STATUS_SCHEMA = "customer_id long, plan_id int, start_date date"
+COMPACT_EVERY = 50
 
 
 def _start(writer, state_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint in ``<state_dir>/checkpoint``."""
     return (writer.option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -57,55 +60,56 @@ def purchase_ledger_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return _read_files(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
 
 
-# Daily revenue. Distinct customers per day are not a mergeable sum, so the state is kept per
-# (day, customer) pair: items, revenue and priced rows. Each micro-batch's changed pairs are
-# upserted, and the totals of the days they touch are recomputed from the pairs of those days only
-# (the pair log is laid out by day) and upserted into the day table.
+# Daily revenue. Items and revenue are a streaming sum per day. Distinct customers are not a
+# mergeable sum, so a second stream de-duplicates (day, customer) pairs (state: every pair seen) and
+# emits each pair once, the first time it appears; each micro-batch then adds its count of new
+# pairs per day. Both results are per-day rows, so the tables stay small whatever the volume.
 
-def _pairs(state_dir: str) -> KeyedChangelog:
-    return KeyedChangelog(f"{state_dir}/pairs", ["order_date", "customer_id"], PAIR_SCHEMA,
-                          partition_by=["order_date"])
+DAY_TOTALS_SCHEMA = "order_date date, items long, revenue long"
+NEW_CUSTOMERS_SCHEMA = "order_date date, from_batch long, customers long"
 
 
-def _days(state_dir: str) -> KeyedChangelog:
-    return KeyedChangelog(f"{state_dir}/days", ["order_date"], DAY_SCHEMA)
+def _day_totals(state_dir: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{state_dir}/day_totals", ["order_date"], DAY_TOTALS_SCHEMA)
 
 
-def day_totals(pairs: DataFrame) -> DataFrame:
-    """Per day: items, revenue (NULL when no pair has a price) and distinct non-NULL customers."""
-    return (pairs.groupBy("order_date")
-            .agg(F.sum("items").cast("long").alias("items"),
-                 F.when(F.sum("priced") > 0, F.sum("revenue")).cast("long").alias("revenue"),
-                 F.count("customer_id").cast("long").alias("customers")))
+def _new_customers(state_dir: str) -> KeyedChangelog:
+    # Keyed by (day, batch): a replayed batch rewrites its own count instead of adding it twice.
+    return KeyedChangelog(f"{state_dir}/day_customers", ["order_date", "from_batch"], NEW_CUSTOMERS_SCHEMA)
 
 
 def start_daily_revenue(purchases: DataFrame, dishes: DataFrame, state_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> list[StreamingQuery]:
+    """Starts the two queries (totals, new customers); both must run for the table to be current."""
     menu = bounded_broadcast(dishes.where(F.col("product_id").isNotNull()).select("product_id", "price"))
-    per_pair = (purchases.where(F.col("order_date").isNotNull())
-                .select("order_date", "customer_id", "product_id")
-                .join(menu, "product_id")
-                .groupBy("order_date", "customer_id")
-                .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"),
-                     F.count("price").alias("priced")))
-    pairs, days = _pairs(state_dir), _days(state_dir)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            pairs.append(batch, batch_id)
-            touched = bounded_broadcast(batch.select("order_date").distinct())
-            current = pairs.current(batch.sparkSession).join(touched, "order_date", "left_semi")
-            days.append(day_totals(current), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = per_pair.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, state_dir, trigger)
+    pairs = (purchases.where(F.col("order_date").isNotNull())
+             .select("order_date", "customer_id", "product_id")
+             .join(menu, "product_id"))
+    totals = (pairs.groupBy("order_date")
+              .agg(F.count("*").cast("long").alias("items"), F.sum("price").cast("long").alias("revenue")))
+    totals_log, customers_log = _day_totals(state_dir), _new_customers(state_dir)
+    q_totals = _start(totals.writeStream.outputMode("update")
+                      .foreachBatch(lambda b, i: totals_log.append_and_compact(b, i, compact_every)),
+                      f"{state_dir}/totals", trigger)
+
+    def add_new_pairs(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy("order_date").agg(F.count("*").cast("long").alias("customers"))
+                  .withColumn("from_batch", F.lit(batch_id).cast("long")))
+        customers_log.append_and_compact(counts, batch_id, compact_every)
+
+    new_pairs = (pairs.where(F.col("customer_id").isNotNull()).select("order_date", "customer_id")
+                 .dropDuplicates(["order_date", "customer_id"]))
+    q_customers = _start(new_pairs.writeStream.outputMode("append").foreachBatch(add_new_pairs),
+                         f"{state_dir}/customers", trigger)
+    return [q_totals, q_customers]
 
 
 def daily_revenue_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _days(state_dir).current(spark)
+    customers = (_new_customers(state_dir).current(spark).groupBy("order_date")
+                 .agg(F.sum("customers").cast("long").alias("customers")))
+    return (_day_totals(state_dir).current(spark).join(customers, "order_date", "left")
+            .select("order_date", "items", "revenue",
+                    F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))
 
 
 # Loyalty points: a streaming sum per customer (partial sums per task before the state shuffle, so
@@ -116,10 +120,11 @@ def _points(state_dir: str) -> KeyedChangelog:
 
 
 def start_loyalty_points(purchases: DataFrame, dishes: DataFrame, state_dir: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     points = loyalty.loyalty_points(purchases, dishes)
     log = _points(state_dir)
-    writer = points.writeStream.outputMode("update").foreachBatch(lambda b, i: log.append(b, i))
+    writer = (points.writeStream.outputMode("update")
+              .foreachBatch(lambda b, i: log.append_and_compact(b, i, compact_every)))
     return _start(writer, state_dir, trigger)
 
 
@@ -135,14 +140,15 @@ def _status(state_dir: str) -> KeyedChangelog:
 
 
 def start_subscription_status(subscriptions: DataFrame, state_dir: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     latest = (subscriptions.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull())
               .groupBy("customer_id")
               .agg(F.max(F.struct("start_date", "logged_at", "plan_id")).alias("s"))
               .select("customer_id", F.col("s.plan_id").alias("plan_id"),
                       F.col("s.start_date").alias("start_date")))
     log = _status(state_dir)
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda b, i: log.append(b, i))
+    writer = (latest.writeStream.outputMode("update")
+              .foreachBatch(lambda b, i: log.append_and_compact(b, i, compact_every)))
     return _start(writer, state_dir, trigger)
 
 

@@ -68,15 +68,32 @@ def test_stream_resumes_without_loss_or_repeats(spark, landing, name):
         shutil.copy(os.path.join(base, f"{t}.parquet"), folder)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     job = getattr(streams, name)
+    # Snapshot every second micro-batch so that reads mix snapshots with later changes.
+    opts = {"max_files_per_trigger": 1} | ({} if name == "stream_purchase_ledger" else {"compact_every": 2})
     _drop(folder, till, "diner_purchases", [0, 1, 2], "received_at")
     _drop(folder, log, "subscriptions", [0, 1, 2], "logged_at")
-    job(spark, folder, state_dir=state, max_files_per_trigger=1).collect()
+    job(spark, folder, state_dir=state, **opts).collect()
     _drop(folder, till, "diner_purchases", [3, 4, 5], "received_at")
     _drop(folder, log, "subscriptions", [3, 4, 5], "logged_at")
-    got = rows_of_spark(job(spark, folder, state_dir=state, max_files_per_trigger=1))
+    got = rows_of_spark(job(spark, folder, state_dir=state, **opts))
     whole = _expected_inputs(folder, till, log)
     want = rows_of_duck(duck_for(whole), reference_sql(name))
     assert_same_rows(got, want)
     # A rerun with nothing new changes nothing.
-    again = rows_of_spark(job(spark, folder, state_dir=state, max_files_per_trigger=1))
+    again = rows_of_spark(job(spark, folder, state_dir=state, **opts))
     assert_same_rows(again, want)
+
+
+def test_changelog_replays_and_snapshots(spark):
+    from cohortkit.streaming.changelog import KeyedChangelog
+
+    log = KeyedChangelog(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", ["k"], "k string, v long",
+                         epoch_batches=2)
+    batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("b", 7)], [("c", 3)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v long")
+        log.append_and_compact(df, i, every=2)
+        if i == 2:
+            log.append_and_compact(df, i, every=2)  # a replayed batch, including its snapshot
+    got = sorted(map(tuple, log.current(spark).collect()), key=str)
+    assert got == sorted([("a", 9), (None, 5), ("b", 7), ("c", 3)], key=str)
