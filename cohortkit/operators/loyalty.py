@@ -225,7 +225,9 @@ def points_balance(purchases: DataFrame, dishes: DataFrame, memberships: DataFra
 def purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame) -> DataFrame:
     """Every purchase-dish pair, combined with each of the buyer's enrolments (or none), flagged
     'Y' when bought on or after that enrolment's join date and 'N' otherwise."""
-    members = memberships.select("customer_id", "join_date", F.lit(True).alias("_enrolled"))
+    # Enrolments are broadcast when provably small, so the till rows are never shuffled by card
+    # code (the shared walk-in account would otherwise fill one partition).
+    members = bounded_broadcast(memberships.select("customer_id", "join_date", F.lit(True).alias("_enrolled")))
     rows = (purchases.select("customer_id", "order_date", "product_id")
             .join(_menu(dishes), "product_id")
             .join(members, "customer_id", "left"))

@@ -46,22 +46,34 @@ def review_totals(reviews: DataFrame) -> DataFrame:
                  F.count("user_score").alias("user_n")))
 
 
+def _title_counts(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Sales rows collapsed to counts per ``keys`` (title first), combined map-side before any join."""
+    return sales.where(F.col("game").isNotNull()).groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
 def unreviewed_count(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Sales-review pairs (or unmatched sales rows) of a titled sale with no score at all."""
-    per_row = (sales.where(F.col("game").isNotNull()).select("game")
-               .join(review_totals(reviews), "game", "left")
-               .select(F.when(F.col("reviews").isNull(), F.lit(1)).otherwise(F.col("unscored")).alias("n")))
-    return per_row.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
+    per_title = (_title_counts(sales, ["game"])
+                 .join(review_totals(reviews), "game", "left")
+                 .select((F.col("rows") * F.when(F.col("reviews").isNull(), F.lit(1))
+                          .otherwise(F.col("unscored"))).alias("n")))
+    return per_title.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
 
 
 def year_scores(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per release year over sales-review pairs: pairs, and whole-cent sums and counts per score."""
-    return (sales.select("game", "year")
+    """Per release year over sales-review pairs: pairs, and whole-cent sums and counts per score.
+
+    Both sides are collapsed per title first (sales to per-(title, year) row counts), so the join
+    matches one row per title and year with one row per title, and a title listed on very many
+    rows cannot skew the join.
+    """
+    r = F.col("rows")
+    return (_title_counts(sales, ["game", "year"])
             .join(review_totals(reviews), "game")
             .groupBy("year")
-            .agg(F.sum("reviews").alias("pairs"),
-                 F.sum("critic_cents").alias("critic_cents"), F.sum("critic_n").alias("critic_n"),
-                 F.sum("user_cents").alias("user_cents"), F.sum("user_n").alias("user_n")))
+            .agg(F.sum(r * F.col("reviews")).alias("pairs"),
+                 F.sum(r * F.col("critic_cents")).alias("critic_cents"), F.sum(r * F.col("critic_n")).alias("critic_n"),
+                 F.sum(r * F.col("user_cents")).alias("user_cents"), F.sum(r * F.col("user_n")).alias("user_n")))
 
 
 def _board(per_year: DataFrame, score: str, k: int, min_pairs: int | None) -> DataFrame:
