@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row bound under which a dimension table is shipped whole to every task. Catalogues (dishes,
@@ -82,3 +82,43 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequ
     pick = F.min(ranked) if keep == "first" else F.max(ranked)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
+def asof_join(anchors: DataFrame, events: DataFrame, by: Sequence[str], anchor_time: str, event_time: str,
+              direction: str = "backward", inclusive: bool = True) -> DataFrame:
+    """Pair each anchor row with the event rows of the same ``by`` key at the nearest time.
+
+    ``backward`` takes the latest event time before the anchor's time, ``forward`` the earliest one
+    after it; ``inclusive`` also accepts an equal time. Every event row at that nearest time is
+    paired (ties kept); anchors without one get NULL event columns. Rows with a NULL key or time
+    never match. ``anchor_time`` and ``event_time`` must differ, and the other columns of the two
+    sides must not share names beyond ``by``.
+
+    The nearest time is found in one ordered pass over the union of the distinct event times and
+    the anchors (a running last/first value per key), so no anchor is ever paired with all of its
+    key's events; the final join matches only events at exactly the nearest time.
+    """
+    if direction not in ("backward", "forward"):
+        raise ValueError("direction must be 'backward' or 'forward'")
+    by = list(by)
+    times = (events.where(F.col(event_time).isNotNull()).select(*by, F.col(event_time).alias("_t"))
+             .distinct().withColumn("_is_event", F.lit(1)))
+    marks = (anchors.select(*by, F.col(anchor_time).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+             .withColumn("_is_event", F.lit(0)))
+    # At equal times, events sort before anchors when they count (inclusive backward, or exclusive
+    # forward, where the anchor must look past them), after anchors otherwise.
+    events_first = inclusive if direction == "backward" else not inclusive
+    tie = F.col("_is_event") if not events_first else -F.col("_is_event")
+    if direction == "backward":
+        w = (Window.partitionBy(*by).orderBy(F.col("_t"), tie)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        nearest = F.last(F.when(F.col("_is_event") == 1, F.col("_t")), ignorenulls=True).over(w)
+    else:
+        w = (Window.partitionBy(*by).orderBy(F.col("_t"), tie)
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        nearest = F.first(F.when(F.col("_is_event") == 1, F.col("_t")), ignorenulls=True).over(w)
+    found = (times.unionByName(marks).withColumn("_nearest", nearest)
+             .where(F.col("_is_event") == 0).select(*by, F.col("_t").alias(anchor_time), "_nearest"))
+    located = anchors.join(found, [*by, anchor_time], "left")
+    out = located.join(events.withColumnRenamed(event_time, "_nearest"), [*by, "_nearest"], "left")
+    return out.withColumnRenamed("_nearest", event_time)

@@ -77,3 +77,36 @@ def test_top_k_order(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(20)], "a int, b int")
     got = [tuple(r) for r in top_k(df, [F.desc("b"), F.asc("a")], 4).collect()]
     assert got == [(2, 2), (5, 2), (8, 2), (11, 2)]
+
+
+def _brute_asof(anchors, events, direction, inclusive):
+    out = []
+    for ak, at, aname in anchors:
+        cands = [et for ek, et, _ in events if ek is not None and ak is not None and et is not None
+                 and at is not None and ek == ak
+                 and ((et < at or (inclusive and et == at)) if direction == "backward"
+                      else (et > at or (inclusive and et == at)))]
+        if not cands:
+            out.append((ak, at, aname, None, None))
+            continue
+        best = max(cands) if direction == "backward" else min(cands)
+        out += [(ak, at, aname, et, ev) for ek, et, ev in events if ek == ak and et == best]
+    return sorted(out, key=str)
+
+
+def test_asof_join_matches_brute_force(spark):
+    from cohortkit.operators.common import asof_join
+
+    # Made-up anchors and events: ties at one time, equal times, NULL keys and times, repeats.
+    anchors = [("a", 5, "x"), ("a", 5, "x"), ("a", 1, "y"), ("b", 3, "z"), (None, 3, "n"), ("a", None, "t"),
+               ("c", 2, "c")]
+    events = [("a", 5, "e1"), ("a", 4, "e2"), ("a", 4, "e3"), ("a", 7, "e4"), ("b", 3, "e5"),
+              ("b", 9, "e6"), (None, 3, "e7"), ("a", None, "e8"), ("b", 3, "e5")]
+    a_df = spark.createDataFrame(anchors, "k string, at int, name string")
+    e_df = spark.createDataFrame(events, "k string, et int, ev string")
+    for direction in ("backward", "forward"):
+        for inclusive in (True, False):
+            got = asof_join(a_df, e_df, ["k"], "at", "et", direction, inclusive) \
+                .select("k", "at", "name", "et", "ev").collect()
+            assert sorted(map(tuple, got), key=str) == _brute_asof(anchors, events, direction, inclusive), \
+                (direction, inclusive)
