@@ -456,3 +456,14 @@ def monthly_revenue(subs: DataFrame, plans: DataFrame, until: str | None = None)
             .groupBy("customer_id", F.trunc("payment_date", "month").alias("month"))
             .agg(F.count("*").cast("long").alias("payments"),
                  F.sum("amount").cast("decimal(12,2)").alias("amount")))
+
+
+def plan_revenue_by_month(subs: DataFrame, plans: DataFrame, until: str | None = None) -> DataFrame:
+    """Payments and amount billed per calendar month and plan, named from the plan list."""
+    names = _plans(plans).groupBy("plan_id").agg(F.min("plan_name").alias("plan_name"))
+    per_plan = (payment_schedule(subs, plans, until)
+                .groupBy(F.trunc("payment_date", "month").alias("month"), "plan_id")
+                .agg(F.count("*").cast("long").alias("payments"),
+                     F.sum("amount").cast("decimal(14,2)").alias("amount")))
+    return per_plan.join(F.broadcast(names), "plan_id", "left").select("month", "plan_id", "plan_name",
+                                                                        "payments", "amount")

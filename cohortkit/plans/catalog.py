@@ -81,4 +81,5 @@ REPORTS = {
     "materialize_year_leaderboards": ratings.materialize_year_leaderboards,
     "monthly_revenue": subscriptions.monthly_revenue,
     "payment_schedule": subscriptions.payment_schedule,
+    "plan_revenue_by_month": subscriptions.plan_revenue_by_month,
 }

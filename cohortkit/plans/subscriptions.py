@@ -157,3 +157,8 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def payment_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Every payment the plan log implies: customer, plan, payment date and amount."""
     return ops.payment_schedule(_subs(spark, root), _plans(spark, root))
+
+
+def plan_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and amount billed per month and plan, over the whole log."""
+    return ops.plan_revenue_by_month(_subs(spark, root), _plans(spark, root))

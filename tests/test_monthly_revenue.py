@@ -98,3 +98,20 @@ def test_schedule_matches_walk_on_tables(spark, data_root, dataset):
         if r["plan_id"] is not None and r["price"] is not None:
             prices[r["plan_id"]] = max(prices.get(r["plan_id"], r["price"]), r["price"])
     assert _spark_rows(payment_schedule(subs, plans)) == sorted(brute_schedule(log, prices))
+
+
+def test_revenue_views_agree(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators.subscriptions import plan_revenue_by_month
+    from cohortkit.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.01")
+    subs, plans = read_table(spark, root, "subscriptions"), read_table(spark, root, "plans")
+    schedule = payment_schedule(subs, plans)
+    total = schedule.agg(F.sum("amount"), F.count("*")).first()
+    for view in (monthly_revenue(subs, plans), plan_revenue_by_month(subs, plans)):
+        got = view.agg(F.sum("amount"), F.sum("payments")).first()
+        assert (got[0], got[1]) == (total[0], total[1])
+    per_month = {(r.month, r.plan_id): r.payments for r in plan_revenue_by_month(subs, plans).collect()}
+    assert len(per_month) == schedule.select(F.trunc("payment_date", "month"), "plan_id").distinct().count()

@@ -52,3 +52,25 @@ def test_matches_reference_sql(spark, dataset, name):
         assert_same_rows(got, want, ordered=True)
     else:
         assert_same_rows(got, want)
+    if name in SORT_KEYS:
+        assert_sorted(df.columns, got, SORT_KEYS[name])
+
+
+def assert_sorted(columns, rows, keys):
+    """Rows are ordered by ``keys`` (a leading '-' means descending), NULLs last."""
+    def key(row):
+        out = []
+        for k in keys:
+            desc = k.startswith("-")
+            v = row[columns.index(k.lstrip("-"))]
+            out.append((v is None, v if v is not None else 0, desc))
+        return out
+
+    for a, b in zip(rows, rows[1:]):
+        for (an, av, desc), (bn, bv, _) in zip(key(a), key(b)):
+            if an != bn:
+                assert not an, (a, b)
+                break
+            if av != bv:
+                assert (av > bv) if desc else (av < bv), (a, b)
+                break
