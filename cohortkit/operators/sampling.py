@@ -56,8 +56,9 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, bucket_bits: int = 2
                  key_col: str | None = None) -> DataFrame:
     """Exactly ``round(fraction * count)`` rows of ``df``, chosen by a seeded hash of each row.
 
-    With ``key_col``, each kept row also gets a stable UUID-shaped key in that column. Runs two small
-    Spark jobs to size the cut (the histogram and the row count); the returned DataFrame is lazy.
+    With ``key_col``, each kept row also gets a stable UUID-shaped key in that column. Runs one
+    Spark job to size the cut (the bucket histogram with running totals); the returned DataFrame is
+    lazy.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
@@ -68,16 +69,20 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, bucket_bits: int = 2
     hashed = (ided.withColumn("_text", text).withColumn("_h", h)
               .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits)))
 
+    # Running totals over at most 2**bucket_bits histogram rows locate the bucket holding the cut;
+    # the total count (and so the exact sample size) comes from the same pass.
     hist = hashed.groupBy("_bucket").agg(F.count("*").alias("_size"))
-    n = hist.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
-    k = exact_count(int(n), fraction)
+    share = F.lit(str(Decimal(str(fraction)))).cast("decimal(20,18)")
+    running = (hist.withColumn("_upto", F.sum("_size").over(
+                   Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("_n", F.sum("_size").over(Window.partitionBy())))
+    wanted = F.floor(F.col("_n").cast("decimal(38,0)") * share + F.lit(0.5).cast("decimal(2,1)"))
+    cut = (running.withColumn("_k", wanted.cast("long")).where(F.col("_upto") >= F.col("_k"))
+           .orderBy("_bucket").first())
+    k = 0 if cut is None else cut["_k"]
     if k == 0:
         kept = hashed.where(F.lit(False))
     else:
-        # Running totals over at most 2**bucket_bits histogram rows locate the bucket holding the cut.
-        running = hist.withColumn("_upto", F.sum("_size").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        cut = running.where(F.col("_upto") >= k).orderBy("_bucket").first()
         cut_bucket, need = cut["_bucket"], k - (cut["_upto"] - cut["_size"])
         below = hashed.where(F.col("_bucket") < F.lit(cut_bucket))
         ranked = (hashed.where(F.col("_bucket") == F.lit(cut_bucket))
