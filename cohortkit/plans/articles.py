@@ -38,6 +38,7 @@ def article_feed_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_news_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw news feed with exact duplicate rows removed."""
     return ops.distinct_rows(read_table(spark, root, "news_feed"))
 
 

@@ -83,3 +83,19 @@ REPORTS = {
     "payment_schedule": subscriptions.payment_schedule,
     "plan_revenue_by_month": subscriptions.plan_revenue_by_month,
 }
+
+
+def describe(name: str) -> str:
+    """First line of the job's docstring, or of the operator of the same name it runs."""
+    import importlib
+
+    job = REPORTS[name]
+    doc = job.__doc__
+    if not doc:
+        try:
+            module = importlib.import_module(job.__module__.replace(".plans.", ".operators."))
+        except ImportError:
+            module = None
+        op = getattr(module, name, None)
+        doc = getattr(op, "__doc__", None)
+    return (doc or "").strip().splitlines()[0] if doc else ""

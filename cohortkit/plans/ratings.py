@@ -55,6 +55,7 @@ def game_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_game_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics for every column of the game sales table."""
     return ops.profile(_sales(spark, root))
 
 

@@ -30,6 +30,7 @@ def _wait(queries) -> None:
 
 def stream_purchase_ledger(spark: SparkSession, root: str, state_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The member-flagged purchase ledger, built by a stream over the till files."""
     state_dir = state_dir or run_folder(spark, "purchase_ledger_stream")
     _wait(jobs.start_purchase_ledger(_till(spark, root, max_files_per_trigger),
                                      read_table(spark, root, "memberships"),
@@ -40,6 +41,7 @@ def stream_purchase_ledger(spark: SparkSession, root: str, state_dir: str | None
 def stream_daily_revenue(spark: SparkSession, root: str, state_dir: str | None = None,
                          compact_every: int = 50,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Items, revenue and distinct customers per business day, kept by streams over the till files."""
     state_dir = state_dir or run_folder(spark, "daily_revenue_stream")
     _wait(jobs.start_daily_revenue(_till(spark, root, max_files_per_trigger),
                                    read_table(spark, root, "dishes"), state_dir,
@@ -50,6 +52,7 @@ def stream_daily_revenue(spark: SparkSession, root: str, state_dir: str | None =
 def stream_loyalty_points(spark: SparkSession, root: str, state_dir: str | None = None,
                           compact_every: int = 50,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Loyalty points per customer, kept by a stream over the till files."""
     state_dir = state_dir or run_folder(spark, "loyalty_points_stream")
     _wait(jobs.start_loyalty_points(_till(spark, root, max_files_per_trigger),
                                     read_table(spark, root, "dishes"), state_dir,
@@ -60,6 +63,7 @@ def stream_loyalty_points(spark: SparkSession, root: str, state_dir: str | None
 def stream_subscription_status(spark: SparkSession, root: str, state_dir: str | None = None,
                                compact_every: int = 50,
                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each subscriber's current plan, kept by a stream over the plan-change log."""
     state_dir = state_dir or run_folder(spark, "subscription_status_stream")
     log = read_stream(spark, root, "subscriptions", glob="subscriptions*.parquet",
                       max_files_per_trigger=max_files_per_trigger)

@@ -18,6 +18,7 @@ def _plans(spark, root):
 
 
 def plan_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The plan list as stored."""
     return ops.plan_catalog(_plans(spark, root))
 
 
