@@ -31,7 +31,7 @@ def test_load_rejects_a_type_change(spark, data_root):
     for t in ("memberships", "dishes"):
         pq.write_table(pq.read_table(os.path.join(src, f"{t}.parquet")), os.path.join(folder, f"{t}.parquet"))
     till = pq.read_table(os.path.join(src, "diner_purchases.parquet"))
-    # product_id stored as text instead of int.
+    # A deliberately corrupted copy, made up for the test: product_id stored as text instead of int.
     till = till.set_column(2, "product_id", till.column("product_id").cast(pa.string()))
     pq.write_table(till, os.path.join(folder, "diner_purchases.parquet"))
     with pytest.raises(SchemaMismatch):
