@@ -269,7 +269,9 @@ def first_purchase(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
     pairs = (purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
              .select("customer_id", "order_date", "product_id")
              .join(_menu(dishes), "product_id"))
-    first = F.min(F.struct("order_date", "product_id", "product_name"))
+    # Ascending on each key with a missing name after any name, as in SQL's ascending order.
+    first = F.min(F.struct("order_date", "product_id", F.col("product_name").isNull().alias("_no_name"),
+                           "product_name"))
     return (pairs.groupBy("customer_id").agg(first.alias("_f"))
             .select("customer_id", F.col("_f.product_name").alias("product")))
 

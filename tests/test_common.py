@@ -110,3 +110,18 @@ def test_asof_join_matches_brute_force(spark):
                 .select("k", "at", "name", "et", "ev").collect()
             assert sorted(map(tuple, got), key=str) == _brute_asof(anchors, events, direction, inclusive), \
                 (direction, inclusive)
+
+
+def test_first_purchase_puts_missing_names_last(spark):
+    import datetime as dt
+
+    from cohortkit.operators.loyalty import first_purchase
+
+    # Made-up till rows and a menu where one product id has a row without a name.
+    d = dt.date(2021, 1, 1)
+    purchases = spark.createDataFrame([("A", d, 1), ("A", d, 2), ("B", d, 2)],
+                                      "customer_id string, order_date date, product_id int")
+    dishes = spark.createDataFrame([(1, None, 5), (1, "sushi", 10), (2, "curry", 15)],
+                                   "product_id int, product_name string, price int")
+    got = {r.customer_id: r.product for r in first_purchase(purchases, dishes).collect()}
+    assert got == {"A": "sushi", "B": "curry"}
