@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import ratings as ops
 from cohortkit.sources import catalog
-from cohortkit.sources.tables import read_table, read_table_checked
+from cohortkit.sources.tables import SCHEMAS, read_table, read_table_checked, schema_of
 
 
 def _sales(spark, root):
@@ -96,21 +96,25 @@ def load_game_catalog(spark: SparkSession, root: str, namespace: str = CATALOG_N
     Accepted rows replace the ``sales`` and ``reviews`` tables unchanged; rejected rows go to
     ``quarantine`` with the table and rule they broke; ``load_report`` holds accepted and rejected
     counts per table. Returns the accepted sales rows, read back from the saved table.
+
+    Each input is screened once: its rows, tagged with the rule they break (if any), are written
+    once, split into ``accepted=true`` and ``accepted=false`` folders. The accepted tables point at
+    the first, and the quarantine and the report are cut from the written files.
     """
     catalog.ensure_namespace(spark, namespace, location)
     sales, reviews = ops.screen_catalog(read_table_checked(spark, root, "game_sales"),
                                         read_table_checked(spark, root, "game_reviews"))
-    sales_cols = ["game", "platform", "publisher", "developer", "games_sold", "year"]
-    review_cols = ["game", "critic_score", "user_score"]
-    catalog.replace_table(sales.where(F.col("rule").isNull()).select(*sales_cols), f"{namespace}.sales")
-    catalog.replace_table(reviews.where(F.col("rule").isNull()).select(*review_cols), f"{namespace}.reviews")
-    rejected = (sales.where(F.col("rule").isNotNull())
-                .select("tbl", "rule", F.to_json(F.struct(*sales_cols)).alias("row"))
-                .unionByName(reviews.where(F.col("rule").isNotNull())
-                             .select("tbl", "rule", F.to_json(F.struct(*review_cols)).alias("row"))))
-    catalog.replace_table(rejected, f"{namespace}.quarantine")
-    report = (sales.select("tbl", "rule").unionByName(reviews.select("tbl", "rule"))
-              .groupBy("tbl").agg(F.count_if(F.col("rule").isNull()).alias("accepted"),
-                                  F.count_if(F.col("rule").isNotNull()).alias("rejected")))
-    catalog.replace_table(report, f"{namespace}.load_report")
+    rejected, counts = [], []
+    for df, table, name in ((sales, "game_sales", "sales"), (reviews, "game_reviews", "reviews")):
+        cols = [f.name for f in schema_of(table).fields]
+        tagged = df.select(*cols, "rule", F.col("rule").isNull().alias("accepted"))
+        folder = catalog.write_version(tagged, f"{namespace}.{name}", partition_by=["accepted"])
+        catalog.point_table(spark, f"{namespace}.{name}", f"{folder}/accepted=true", SCHEMAS[table])
+        written = spark.read.schema(f"{SCHEMAS[table]}, rule string, accepted boolean").parquet(folder)
+        rejected.append(written.where(~F.col("accepted"))
+                        .select(F.lit(table).alias("tbl"), "rule", F.to_json(F.struct(*cols)).alias("row")))
+        counts.append(written.groupBy(F.lit(table).alias("tbl"))
+                      .agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
+    catalog.replace_table(rejected[0].unionByName(rejected[1]), f"{namespace}.quarantine")
+    catalog.replace_table(counts[0].unionByName(counts[1]), f"{namespace}.load_report")
     return spark.table(f"{namespace}.sales")

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -69,6 +70,31 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return folder
 
 
+def write_version(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write ``df`` into a fresh version folder of table ``name`` without pointing the table at it;
+    returns the folder. Used when several tables are cut from one written result."""
+    folder = new_version_folder(df.sparkSession, name)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+    return folder
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: str, fmt: str = "parquet",
+                options: dict | None = None) -> DataFrame:
+    """Point external table ``name`` at the files in ``folder``, read with ``schema``."""
+    ns, table = _split(name)
+    if spark.catalog.tableExists(f"{ns}.{table}"):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise RuntimeError(f"{name} is a {kind} table; point_table only swaps external tables")
+        spark.sql(f"DROP TABLE `{ns}`.`{table}`")
+    spark.catalog.createTable(name, path=folder, source=fmt, schema=StructType.fromDDL(schema), **(options or {}))
+    return spark.table(name)
+
+
 def append_rows(df: DataFrame, name: str) -> None:
     """Append rows, cast by name to the table's column types (so text values are coerced)."""
     target = df.sparkSession.table(name).schema
