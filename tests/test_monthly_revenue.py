@@ -115,3 +115,14 @@ def test_revenue_views_agree(spark, data_root):
         assert (got[0], got[1]) == (total[0], total[1])
     per_month = {(r.month, r.plan_id): r.payments for r in plan_revenue_by_month(subs, plans).collect()}
     assert len(per_month) == schedule.select(F.trunc("payment_date", "month"), "plan_id").distinct().count()
+
+
+def test_schedule_on_edge_log(spark):
+    from tests.test_edge_tables import edge_rows
+
+    rows = edge_rows()
+    log = [(c, p, d) for c, p, d, _ in rows["subscriptions"]]
+    prices = {pid: price for pid, _, price in rows["plans"] if price is not None}
+    subs = spark.createDataFrame(log, "customer_id bigint, plan_id int, start_date date")
+    plans = spark.createDataFrame(rows["plans"], "plan_id int, plan_name string, price decimal(5,2)")
+    assert _spark_rows(payment_schedule(subs, plans)) == sorted(brute_schedule(log, prices))
