@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      rows_of: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table is returned unmarked
-    and Spark plans a shuffle join (and AQE may still broadcast it once real sizes are known).
+    The check reads at most ``max_rows + 1`` rows of ``rows_of`` (default ``df``): pass the table
+    ``df`` is aggregated or filtered from, whose row count bounds ``df``'s, to check it with a plain
+    scan instead of running the aggregation. Beyond the bound the table is returned unmarked and
+    Spark plans a shuffle join (and AQE may still broadcast it once real sizes are known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if rows_of is None else rows_of
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

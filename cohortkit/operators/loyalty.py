@@ -48,7 +48,7 @@ def dish_values(dishes: DataFrame, rate: int = RATE, bonus: Sequence[str] = BONU
         .groupBy("product_id")
         .agg(F.sum("price").alias("price_sum"),
              F.sum(F.col("price") * _earn_factor(F.col("product_name"), rate, bonus, multiplier))
-             .alias("points_sum")))
+             .alias("points_sum")), rows_of=dishes)
 
 
 def priciest_dishes(dishes: DataFrame, k: int = 5) -> DataFrame:

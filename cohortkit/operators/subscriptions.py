@@ -53,7 +53,7 @@ def plan_popularity(subs: DataFrame, plans: DataFrame) -> DataFrame:
 def customer_count(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct subscribers with a known plan, and over all rows."""
     known = bounded_broadcast(plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
-                              .withColumn("_known", F.lit(True)))
+                              .withColumn("_known", F.lit(True)), rows_of=plans)
     per_customer = (subs.where(F.col("customer_id").isNotNull()).select("customer_id", "plan_id")
                     .join(known, "plan_id", "left")
                     .groupBy("customer_id").agg(F.max(F.coalesce("_known", F.lit(False))).alias("k")))
@@ -245,7 +245,8 @@ def next_plan_mix(subs: DataFrame, plans: DataFrame, source: int = TRIAL) -> Dat
 
 def plan_snapshot(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
     """Customers per plan in force on ``as_of``, each counted once, with their share."""
-    names = bounded_broadcast(plans.groupBy("plan_id").agg(F.min("plan_name").alias("plan_name")))
+    names = bounded_broadcast(plans.groupBy("plan_id").agg(F.min("plan_name").alias("plan_name")),
+                              rows_of=plans)
     counts = hist.plan_in_force(subs, as_of).groupBy("plan_id").agg(F.count("*").alias("customers"))
     total = F.sum("customers").over(Window.partitionBy())
     return (counts.join(names, "plan_id", "left")
@@ -368,7 +369,7 @@ def subscription_log_checks(subs: DataFrame, plans: DataFrame) -> DataFrame:
     from cohortkit.operators.common import rule_counts
 
     known = bounded_broadcast(plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
-                              .withColumn("_known", F.lit(True)))
+                              .withColumn("_known", F.lit(True)), rows_of=plans)
     cols = ["customer_id", "plan_id", "start_date", "logged_at"]
     rows = subs.select(*cols).join(known, "plan_id", "left")
     row_rules = rule_counts(rows, [
