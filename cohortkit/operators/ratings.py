@@ -105,6 +105,17 @@ def supported_user_years(sales: DataFrame, reviews: DataFrame, more_than: int =
     return board.select("year", F.col("avg_score").alias("avg_user_score"), "num_games")
 
 
+def year_boards(per_year: DataFrame, more_than: int = 4, k: int = 10) -> dict[str, DataFrame]:
+    """The three yearly boards cut from one per-year aggregate (:func:`year_scores`), each with
+    columns year, num_games (NULL on the all-years board) and avg_score."""
+    critic_all = _board(per_year, "critic", k, None).withColumn("num_games", F.lit(None).cast("long"))
+    return {
+        "critic_all": critic_all.select("year", "num_games", "avg_score"),
+        "critic_supported": _board(per_year, "critic", k, more_than).select("year", "num_games", "avg_score"),
+        "user_supported": _board(per_year, "user", k, more_than).select("year", "num_games", "avg_score"),
+    }
+
+
 def dropped_years(all_top: DataFrame, supported_top: DataFrame) -> DataFrame:
     """Rows of the all-years board missing from the supported board (distinct, NULL-safe)."""
     cols = ["year", "avg_critic_score"]

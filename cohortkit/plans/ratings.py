@@ -65,18 +65,17 @@ BOARDS_NAMESPACE = "games"
 def materialize_year_leaderboards(spark: SparkSession, root: str, namespace: str = BOARDS_NAMESPACE,
                                   location: str | None = None) -> DataFrame:
     """Compute the three yearly boards, save each as a table (replacing earlier copies) and return
-    their union read back from the saved tables, one row per (board, year)."""
+    their union read back from the saved tables, one row per (board, year).
+
+    The per-year aggregate the boards share (pairs, score sums and counts; one row per year) is
+    computed once and saved as ``<namespace>.year_scores``; the boards are cut from that table, so
+    the sales and reviews are scanned once however many boards are kept.
+    """
     catalog.ensure_namespace(spark, namespace, location)
-    boards = {
-        "critic_all": top_critic_years(spark, root)
-        .select("year", F.lit(None).cast("long").alias("num_games"), F.col("avg_critic_score").alias("avg_score")),
-        "critic_supported": supported_critic_years(spark, root)
-        .select("year", "num_games", F.col("avg_critic_score").alias("avg_score")),
-        "user_supported": supported_user_years(spark, root)
-        .select("year", "num_games", F.col("avg_user_score").alias("avg_score")),
-    }
+    per_year = catalog.materialize(ops.year_scores(_sales(spark, root), _reviews(spark, root)),
+                                   f"{namespace}.year_scores")
     saved = []
-    for board, df in boards.items():
+    for board, df in ops.year_boards(per_year, more_than=4, k=10).items():
         name = f"{namespace}.{board}_years"
         catalog.replace_table(df, name)
         saved.append(spark.table(name).select(F.lit(board).alias("board"), "year", "num_games", "avg_score"))
