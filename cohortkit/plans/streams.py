@@ -22,10 +22,18 @@ def _till(spark, root, max_files):
 
 
 def _wait(queries) -> None:
-    for query in queries if isinstance(queries, list) else [queries]:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    """Wait for every query to stop, then raise the first failure (a rerun resumes from the
+    checkpoints, so no query may still be running when this returns or raises)."""
+    queries = queries if isinstance(queries, list) else [queries]
+    errors = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as exc:  # the failure is re-raised once all queries have stopped
+            errors.append(exc)
+    errors += [q.exception() for q in queries if q.exception() is not None and not errors]
+    if errors:
+        raise errors[0]
 
 
 def stream_purchase_ledger(spark: SparkSession, root: str, state_dir: str | None = None,

@@ -97,3 +97,34 @@ def test_changelog_replays_and_snapshots(spark):
             log.append_and_compact(df, i, every=2)  # a replayed batch, including its snapshot
     got = sorted(map(tuple, log.current(spark).collect()), key=str)
     assert got == sorted([("a", 9), (None, 5), ("b", 7), ("c", 3)], key=str)
+
+
+@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_loyalty_points", "stream_subscription_status"])
+def test_stream_survives_a_failure_after_writing(spark, landing, name, monkeypatch):
+    from cohortkit.streaming.changelog import KeyedChangelog
+
+    base, till, log = landing
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("dishes", "memberships", "plans"):
+        shutil.copy(os.path.join(base, f"{t}.parquet"), folder)
+    _drop(folder, till, "diner_purchases", list(range(FILES)), "received_at")
+    _drop(folder, log, "subscriptions", list(range(FILES)), "logged_at")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = getattr(streams, name)
+
+    original = KeyedChangelog.append_and_compact
+    failed = []
+
+    def fail_once(self, rows, batch_id, every):
+        original(self, rows, batch_id, every)
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure after the batch was written")
+
+    monkeypatch.setattr(KeyedChangelog, "append_and_compact", fail_once)
+    with pytest.raises(Exception):
+        job(spark, folder, state_dir=state, max_files_per_trigger=1, compact_every=2)
+    assert failed
+    got = rows_of_spark(job(spark, folder, state_dir=state, max_files_per_trigger=1, compact_every=2))
+    whole = _expected_inputs(folder, till, log)
+    assert_same_rows(got, rows_of_duck(duck_for(whole), reference_sql(name)))
