@@ -31,7 +31,6 @@ def _wait(queries) -> None:
             query.awaitTermination()
         except Exception as exc:  # the failure is re-raised once all queries have stopped
             errors.append(exc)
-    errors += [q.exception() for q in queries if q.exception() is not None and not errors]
     if errors:
         raise errors[0]
 
