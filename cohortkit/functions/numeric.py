@@ -48,11 +48,6 @@ def truncated_percent(num, den) -> Column:
     return F.when(den > 0, floor_div(num * F.lit(100), den))
 
 
-def wide_decimal(value, scale: int = 12) -> Column:
-    """Widen a decimal before averaging, so a large group's mean keeps its precision until rounded."""
-    return _col(value).cast(DecimalType(24, scale))
-
-
 def mean_half_up(total_units, count, scale: int = 2, precision: int = 4) -> Column:
     """Mean of values given as a whole-number ``total_units`` (the sum in units of 10^-scale) over
     ``count``, rounded half away from zero to ``scale`` places; NULL when ``count`` is 0."""
