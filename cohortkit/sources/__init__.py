@@ -1,0 +1 @@
+"""Table schemas and readers, CSV files and versioned catalog tables."""
