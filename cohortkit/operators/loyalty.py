@@ -222,19 +222,46 @@ def points_balance(purchases: DataFrame, dishes: DataFrame, memberships: DataFra
     return _promotion_points(purchases, dishes, memberships, keep, rate, bonus, multiplier, days)
 
 
-def purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Every purchase-dish pair, combined with each of the buyer's enrolments (or none), flagged
-    'Y' when bought on or after that enrolment's join date and 'N' otherwise."""
-    # Enrolments are broadcast when provably small, so the till rows are never shuffled by card
-    # code (the shared walk-in account would otherwise fill one partition).
-    members = bounded_broadcast(memberships.select("customer_id", "join_date", F.lit(True).alias("_enrolled")))
-    rows = (purchases.select("customer_id", "order_date", "product_id")
-            .join(_menu(dishes), "product_id")
-            .join(members, "customer_id", "left"))
+def _ledger_rows(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
+                 collapse: bool | None) -> tuple[DataFrame, bool]:
+    """Ledger rows with a multiplicity ``_n``, and whether rows were collapsed.
+
+    When the enrolments are provably small they are broadcast and the ledger is a map-only join
+    (``_n`` = 1, no shuffle at all). Otherwise the join shuffles by card code, so identical
+    (customer, day, dish) till rows are first collapsed into counts: the shuffle then carries at
+    most one row per customer, day and dish, however many raw rows a shared card code holds.
+    ``collapse`` forces either plan (``False`` keeps it free of aggregation for streams).
+    """
+    enrolments = memberships.select("customer_id", "join_date", F.lit(True).alias("_enrolled"))
+    members = bounded_broadcast(enrolments)
+    if collapse is None:
+        collapse = members is enrolments  # not marked for broadcast: the join will shuffle
+    till = purchases.select("customer_id", "order_date", "product_id")
+    if collapse:
+        till = till.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias("_n"))
+    else:
+        till = till.withColumn("_n", F.lit(1).cast("long"))
+    rows = till.join(_menu(dishes), "product_id").join(members, "customer_id", "left")
     not_member = (F.col("_enrolled").isNull() | F.col("join_date").isNull()
                   | (F.col("order_date") < F.col("join_date")))
     member = F.when(F.coalesce(not_member, F.lit(False)), F.lit("N")).otherwise(F.lit("Y"))
-    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    out = rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"), "_n")
+    return out, collapse
+
+
+def _spread(rows: DataFrame, collapsed: bool) -> DataFrame:
+    """One row per combination again: multiply collapsed rows out, or just drop the count."""
+    return expand_counts(rows, "_n") if collapsed else rows.drop("_n")
+
+
+def purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
+                    collapse: bool | None = None) -> DataFrame:
+    """Every purchase-dish pair, combined with each of the buyer's enrolments (or none), flagged
+    'Y' when bought on or after that enrolment's join date and 'N' otherwise.
+
+    ``collapse=False`` keeps the plan free of aggregation, as a stream-static join needs.
+    """
+    return _spread(*_ledger_rows(purchases, memberships, dishes, collapse))
 
 
 def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame) -> DataFrame:
@@ -242,24 +269,26 @@ def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFram
 
     A day's rank is 1 plus the number of the customer's member rows on earlier days. Member rows per
     day are counted from the compact per-(customer, day) baskets and enrolments, ranked there, and
-    joined to the ledger on (customer, day), so no customer's rows are ever sorted in one task.
-    Member rows without a date are dropped; non-member rows keep a NULL rank.
+    joined to the ledger on (customer, day) (before its rows are multiplied out, when the ledger
+    was collapsed), so no customer's rows are ever sorted in one task. Member rows without a date
+    are dropped; non-member rows keep a NULL rank.
     """
     member_days = (_daily_baskets(purchases, dishes)
                    .join(_member_days(memberships), "customer_id")
                    .where(F.col("order_date") >= F.col("join_date"))
                    .groupBy("customer_id", "order_date")
-                   .agg(F.sum(F.col("items") * F.col("m")).alias("_n")))
-    before = F.sum("_n").over(Window.partitionBy("customer_id").orderBy("order_date")
-                              .rowsBetween(Window.unboundedPreceding, -1))
+                   .agg(F.sum(F.col("items") * F.col("m")).alias("_items")))
+    before = F.sum("_items").over(Window.partitionBy("customer_id").orderBy("order_date")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
     day_rank = member_days.select("customer_id", "order_date",
                                   (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("_rank"))
-    ledger = (purchase_ledger(purchases, memberships, dishes)
-              .where((F.col("member") == "N") | F.col("order_date").isNotNull())
+    rows, collapsed = _ledger_rows(purchases, memberships, dishes, collapse=None)
+    ledger = (rows.where((F.col("member") == "N") | F.col("order_date").isNotNull())
               .join(day_rank, ["customer_id", "order_date"], "left"))
     ranking = F.when(F.col("member") == "Y", F.col("_rank")).cast("int")
-    return (ledger.select("customer_id", "order_date", "product_name", "price", "member",
-                          ranking.alias("ranking"))
+    ranked = ledger.select("customer_id", "order_date", "product_name", "price", "member",
+                           ranking.alias("ranking"), "_n")
+    return (_spread(ranked, collapsed)
             .orderBy(F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_date"),
                      F.asc_nulls_last("product_name")))
 

@@ -50,7 +50,7 @@ def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def start_purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
                           state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    ledger = loyalty.purchase_ledger(purchases, memberships, dishes)
+    ledger = loyalty.purchase_ledger(purchases, memberships, dishes, collapse=False)
     writer = (ledger.writeStream.format("parquet").outputMode("append")
               .option("path", f"{state_dir}/ledger"))
     return _start(writer, state_dir, trigger)
