@@ -44,19 +44,6 @@ def new_version_folder(spark: SparkSession, name: str) -> str:
     return f"{table_home(spark, name)}/v{time.time_ns()}-{uuid.uuid4().hex[:12]}"
 
 
-def _point_at(spark: SparkSession, name: str, folder: str, fmt: str, df: DataFrame,
-              partition_by: list[str] | None, options: dict | None) -> None:
-    ns, table = _split(name)
-    if spark.catalog.tableExists(f"{ns}.{table}"):
-        kind = spark.catalog.getTable(name).tableType
-        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise RuntimeError(f"{name} is a {kind} table; replace_table only swaps external tables")
-        spark.sql(f"DROP TABLE `{ns}`.`{table}`")
-    spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema, **(options or {}))
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-
-
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict | None = None) -> str:
     """Table ``name`` holds exactly the rows of ``df`` afterwards; returns the new version's folder."""
@@ -66,7 +53,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    _point_at(spark, name, folder, fmt, df, partition_by, options)
+    point_table(spark, name, folder, df.schema, fmt, options, partition_by)
     return folder
 
 
@@ -82,16 +69,24 @@ def write_version(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return folder
 
 
-def point_table(spark: SparkSession, name: str, folder: str, schema: str, fmt: str = "parquet",
-                options: dict | None = None) -> DataFrame:
-    """Point external table ``name`` at the files in ``folder``, read with ``schema``."""
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType | str,
+                fmt: str = "parquet", options: dict | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Point external table ``name`` at the files in ``folder``, read with ``schema``.
+
+    An existing entry is dropped first only if it is external (or a view), which removes the
+    catalog entry and never the data; a managed table is refused.
+    """
     ns, table = _split(name)
     if spark.catalog.tableExists(f"{ns}.{table}"):
         kind = spark.catalog.getTable(name).tableType
         if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise RuntimeError(f"{name} is a {kind} table; point_table only swaps external tables")
+            raise RuntimeError(f"{name} is a {kind} table; only external tables are re-pointed")
         spark.sql(f"DROP TABLE `{ns}`.`{table}`")
-    spark.catalog.createTable(name, path=folder, source=fmt, schema=StructType.fromDDL(schema), **(options or {}))
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    spark.catalog.createTable(name, path=folder, source=fmt, schema=struct, **(options or {}))
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
