@@ -125,3 +125,21 @@ def test_first_purchase_puts_missing_names_last(spark):
                                    "product_id int, product_name string, price int")
     got = {r.customer_id: r.product for r in first_purchase(purchases, dishes).collect()}
     assert got == {"A": "sushi", "B": "curry"}
+
+
+def test_asof_join_random_cases(spark):
+    import random
+
+    from cohortkit.operators.common import asof_join
+
+    rng = random.Random(5)
+    keys = ["a", "b", "c", None]
+    anchors = [(rng.choice(keys), rng.choice([None] + list(range(20))), f"n{i}") for i in range(150)]
+    events = [(rng.choice(keys), rng.choice([None] + list(range(20))), f"e{i % 40}") for i in range(200)]
+    a_df = spark.createDataFrame(anchors, "k string, at int, name string")
+    e_df = spark.createDataFrame(events, "k string, et int, ev string")
+    for direction in ("backward", "forward"):
+        for inclusive in (True, False):
+            got = asof_join(a_df, e_df, ["k"], "at", "et", direction, inclusive) \
+                .select("k", "at", "name", "et", "ev").collect()
+            assert sorted(map(tuple, got), key=str) == _brute_asof(anchors, events, direction, inclusive)
