@@ -143,3 +143,15 @@ def test_asof_join_random_cases(spark):
             got = asof_join(a_df, e_df, ["k"], "at", "et", direction, inclusive) \
                 .select("k", "at", "name", "et", "ev").collect()
             assert sorted(map(tuple, got), key=str) == _brute_asof(anchors, events, direction, inclusive)
+
+
+def test_deduplicate_random_cases(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice([None, 1, 2, 3]), rng.choice([None, "x", "y"]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    for keep in ("first", "last"):
+        got = sorted(map(tuple, deduplicate(df.repartition(5), ["k"], ["t"], keep=keep).collect()), key=str)
+        assert got == _brute_survivor(rows, keep)
