@@ -11,8 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.language import identify_languages, train_language_model
 from cohortkit.llm.packing import pack
+from cohortkit.llm.quality import quality_verdicts
+from cohortkit.llm.sampling import remainder
 from cohortkit.llm.simhash import near_duplicates
+from cohortkit.llm.toxicity import DECISION, score_toxicity, train_toxicity_model
 from cohortkit.sources.tables import table_path
 
 
@@ -36,3 +40,33 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash over four-word shingles and the smallest id linked to it within 4 bits."""
     found = near_duplicates(table(spark, root, "documents"), radius=4, shingle=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_filtered_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that describe each document's quality, and whether it is kept.
+
+    Documents under 20 words, or with over 30 % of their words in repeated eight-word runs, fail at once.
+    """
+    base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    found = quality_verdicts(table(spark, root, "documents"), table(spark, root, "labels"), base)
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, by a model that learns from three quarters of the labelled ones."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    fold = remainder("doc_id", 4)
+    learnt = docs.where(fold != 2).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity_model(learnt), name="score")
+    return scored.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, by a model that learns from four fifths of the documents."""
+    docs = table(spark, root, "documents")
+    fold = remainder("doc_id", 5)
+    model = train_language_model(docs.where(fold != 0).select("text", "lang"))
+    found = identify_languages(docs.select("doc_id", "text"), model, name="lang_pred", score="score")
+    return found.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
