@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.language import identify_languages, train_language_model
 from cohortkit.llm.packing import pack
+from cohortkit.llm.pages import extract_main_text, fit_page_model, labelled_pages
 from cohortkit.llm.quality import quality_verdicts
 from cohortkit.llm.sampling import remainder
 from cohortkit.llm.simhash import near_duplicates
@@ -70,3 +71,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = train_language_model(docs.where(fold != 0).select("text", "lang"))
     found = identify_languages(docs.select("doc_id", "text"), model, name="lang_pred", score="score")
     return found.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, by a model trained on marked pages."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    found = extract_main_text(pages, fit_page_model(labelled_pages()))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
