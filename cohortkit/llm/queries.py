@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.language import identify_languages, train_language_model
+from cohortkit.llm.mixing import mix_sources
+from cohortkit.llm.neighbours import nearest_neighbours
 from cohortkit.llm.packing import pack
 from cohortkit.llm.pages import extract_main_text, fit_page_model, labelled_pages
 from cohortkit.llm.quality import quality_verdicts
+from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.sampling import remainder
 from cohortkit.llm.simhash import near_duplicates
 from cohortkit.llm.toxicity import DECISION, score_toxicity, train_toxicity_model
@@ -78,3 +81,23 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "pages").select("page_id", "url", "html")
     found = extract_main_text(pages, fit_page_model(labelled_pages()))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, repeated so that sources count by the square root of their size, in random order."""
+    return mix_sources(table(spark, root, "documents"), flatten=0.5)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors by cosine to every vector whose id is divisible by 50."""
+    vectors = table(spark, root, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, factor=1.0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(docs, length=200).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

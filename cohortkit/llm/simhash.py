@@ -162,6 +162,19 @@ def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col:
                                                   "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of :func:`near_duplicates`, the one with the smallest id.
+
+    Ties, also those of null ids, which come first, are settled by a hash of the text; of equal rows one stays.
+    """
+    # A column's name can't clash with one that holds a blank.
+    keyed = docs.withColumn("row key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
+    groups = near_duplicates(keyed, radius, shingle, "row key", text_col)
+    chosen = groups.select(F.col("component_id").alias("row key")).distinct()
+    return keyed.join(chosen, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
+
+
 def _around(column: str, distance: int) -> Column:
     """All values that differ from a long column's in at most ``distance`` bits."""
     bits = [1 << i for i in range(BITS - 1)] + [-(1 << (BITS - 1))]
