@@ -73,6 +73,8 @@ def fit_language_model(examples: list[tuple[str, np.ndarray, np.ndarray]], epoch
     follow-the-regularised-leader rule and an elastic-net penalty, which leaves most weights at zero. One
     example in five is kept back to choose the temperature. Without examples the model knows no language.
     """
+    if not examples:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0)
     languages = sorted({e[0] for e in examples})
     seen = np.ones(BUCKETS)
     for _, slots, _ in examples:
@@ -108,7 +110,7 @@ def fit_language_model(examples: list[tuple[str, np.ndarray, np.ndarray]], epoch
         p = _softmax(logits / temperature)[np.arange(len(truth)), truth]
         return float(-np.log(np.maximum(p, 1e-12)).sum())
 
-    best = min(np.geomspace(0.05, 5, 60), key=surprise) if truth else 1.0
+    best = min(np.geomspace(0.05, 5, 60), key=surprise)
     return LanguageModel(languages, (w * idf[:, None]).astype(np.float32), float(best))
 
 
