@@ -7,26 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension table is shipped whole to every task. Catalogues (dishes,
-# plans) hold tens of rows; the bound keeps a mistakenly large table on the shuffle path.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      rows_of: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``rows_of`` (default ``df``): pass the table
-    ``df`` is aggregated or filtered from, whose row count bounds ``df``'s, to check it with a plain
-    scan instead of running the aggregation. Beyond the bound the table is returned unmarked and
-    Spark plans a shuffle join (and AQE may still broadcast it once real sizes are known).
-    """
-    probe = df if rows_of is None else rows_of
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096, index_col: str | None = None) -> DataFrame:
     """Replicate each row ``count_col`` times and drop the count column.
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.common import bounded_broadcast, expand_counts, top_k
+from cohortkit.operators.common import expand_counts, top_k
 
 RATE = 10                 # points per currency unit
 BONUS_DISHES = ("sushi",)  # dishes that earn the multiplier, compared exactly
@@ -29,7 +29,7 @@ PROMO_MONTH = 1
 
 
 def _menu(dishes: DataFrame) -> DataFrame:
-    return bounded_broadcast(dishes.select("product_id", "product_name", "price"))
+    return dishes.select("product_id", "product_name", "price")
 
 
 def _earn_factor(name: Column, rate: int, bonus: Sequence[str], multiplier: int) -> Column:
@@ -43,12 +43,11 @@ def dish_values(dishes: DataFrame, rate: int = RATE, bonus: Sequence[str] = BONU
     A purchase pairs with every menu row of its id, so a sum over pairs equals a sum over purchase
     rows of these per-id values; joining on this table never multiplies purchase rows.
     """
-    return bounded_broadcast(
-        dishes.where(F.col("product_id").isNotNull())
+    return (dishes.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum("price").alias("price_sum"),
              F.sum(F.col("price") * _earn_factor(F.col("product_name"), rate, bonus, multiplier))
-             .alias("points_sum")), rows_of=dishes)
+             .alias("points_sum")))
 
 
 def priciest_dishes(dishes: DataFrame, k: int = 5) -> DataFrame:
@@ -222,46 +221,20 @@ def points_balance(purchases: DataFrame, dishes: DataFrame, memberships: DataFra
     return _promotion_points(purchases, dishes, memberships, keep, rate, bonus, multiplier, days)
 
 
-def _ledger_rows(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
-                 collapse: bool | None) -> tuple[DataFrame, bool]:
-    """Ledger rows with a multiplicity ``_n``, and whether rows were collapsed.
+def purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Every purchase-dish pair, combined with each of the buyer's enrolments (or none), flagged
+    'Y' when bought on or after that enrolment's join date and 'N' otherwise.
 
-    When the enrolments are provably small they are broadcast and the ledger is a map-only join
-    (``_n`` = 1, no shuffle at all). Otherwise the join shuffles by card code, so identical
-    (customer, day, dish) till rows are first collapsed into counts: the shuffle then carries at
-    most one row per customer, day and dish, however many raw rows a shared card code holds.
-    ``collapse`` forces either plan (``False`` keeps it free of aggregation for streams).
+    Two joins without aggregation, so a stream of purchases can run through it. Spark picks the joins
+    from real sizes; a card code shared by many guests is split by the adaptive skew join.
     """
     enrolments = memberships.select("customer_id", "join_date", F.lit(True).alias("_enrolled"))
-    members = bounded_broadcast(enrolments)
-    if collapse is None:
-        collapse = members is enrolments  # not marked for broadcast: the join will shuffle
     till = purchases.select("customer_id", "order_date", "product_id")
-    if collapse:
-        till = till.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias("_n"))
-    else:
-        till = till.withColumn("_n", F.lit(1).cast("long"))
-    rows = till.join(_menu(dishes), "product_id").join(members, "customer_id", "left")
+    rows = till.join(_menu(dishes), "product_id").join(enrolments, "customer_id", "left")
     not_member = (F.col("_enrolled").isNull() | F.col("join_date").isNull()
                   | (F.col("order_date") < F.col("join_date")))
     member = F.when(F.coalesce(not_member, F.lit(False)), F.lit("N")).otherwise(F.lit("Y"))
-    out = rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"), "_n")
-    return out, collapse
-
-
-def _spread(rows: DataFrame, collapsed: bool) -> DataFrame:
-    """One row per combination again: multiply collapsed rows out, or just drop the count."""
-    return expand_counts(rows, "_n") if collapsed else rows.drop("_n")
-
-
-def purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
-                    collapse: bool | None = None) -> DataFrame:
-    """Every purchase-dish pair, combined with each of the buyer's enrolments (or none), flagged
-    'Y' when bought on or after that enrolment's join date and 'N' otherwise.
-
-    ``collapse=False`` keeps the plan free of aggregation, as a stream-static join needs.
-    """
-    return _spread(*_ledger_rows(purchases, memberships, dishes, collapse))
+    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 
 
 def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame) -> DataFrame:
@@ -269,9 +242,8 @@ def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFram
 
     A day's rank is 1 plus the number of the customer's member rows on earlier days. Member rows per
     day are counted from the compact per-(customer, day) baskets and enrolments, ranked there, and
-    joined to the ledger on (customer, day) (before its rows are multiplied out, when the ledger
-    was collapsed), so no customer's rows are ever sorted in one task. Member rows without a date
-    are dropped; non-member rows keep a NULL rank.
+    joined to the member rows on (customer, day), so no customer's rows are ever sorted in one task.
+    Member rows without a date are dropped; the other rows skip the join and keep a NULL rank.
     """
     member_days = (_daily_baskets(purchases, dishes)
                    .join(_member_days(memberships), "customer_id")
@@ -281,14 +253,11 @@ def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFram
     before = F.sum("_items").over(Window.partitionBy("customer_id").orderBy("order_date")
                                   .rowsBetween(Window.unboundedPreceding, -1))
     day_rank = member_days.select("customer_id", "order_date",
-                                  (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("_rank"))
-    rows, collapsed = _ledger_rows(purchases, memberships, dishes, collapse=None)
-    ledger = (rows.where((F.col("member") == "N") | F.col("order_date").isNotNull())
-              .join(day_rank, ["customer_id", "order_date"], "left"))
-    ranking = F.when(F.col("member") == "Y", F.col("_rank")).cast("int")
-    ranked = ledger.select("customer_id", "order_date", "product_name", "price", "member",
-                           ranking.alias("ranking"), "_n")
-    return (_spread(ranked, collapsed)
+                                  (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("ranking"))
+    ledger = purchase_ledger(purchases, memberships, dishes)
+    ranked = ledger.where(F.col("member") == "Y").join(day_rank, ["customer_id", "order_date"])
+    others = ledger.where(F.col("member") == "N").withColumn("ranking", F.lit(None).cast("int"))
+    return (ranked.unionByName(others)
             .orderBy(F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_date"),
                      F.asc_nulls_last("product_name")))
 
@@ -350,7 +319,7 @@ def purchase_log_checks(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
     from cohortkit.functions.text import strip_space
     from cohortkit.operators.common import rule_counts
 
-    known = bounded_broadcast(dishes.where(F.col("product_id").isNotNull())
+    known = (dishes.where(F.col("product_id").isNotNull())
                               .select("product_id").distinct().withColumn("_known", F.lit(True)))
     rows = purchases.join(known, "product_id", "left")
     cust = F.col("customer_id")
@@ -366,20 +335,6 @@ def purchase_log_checks(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
     return rule_counts(rows, rules)
 
 
-def batch_fingerprint(df: DataFrame) -> str:
-    """An order-independent fingerprint of a batch's rows (row count and two summed row hashes).
-
-    The same rows, in any order or layout, give the same fingerprint; it identifies a batch that was
-    already merged. Computed in one aggregate pass; only the one-row result reaches the driver.
-    """
-    cols = [F.col(c) for c in df.columns]
-    text = F.to_json(F.struct(*cols))
-    row = df.agg(F.count("*").alias("n"),
-                 F.coalesce(F.sum(F.xxhash64(text).cast("decimal(38,0)")), F.lit(0)).alias("h1"),
-                 F.coalesce(F.sum(F.hash(text).cast("decimal(38,0)")), F.lit(0)).alias("h2")).first()
-    return f"{row['n']}-{row['h1']}-{row['h2']}"
-
-
 def member_contributions(memberships: DataFrame, batch: str) -> DataFrame:
     """Per non-NULL customer of one enrolment batch: earliest join date and number of rows."""
     return (memberships.where(F.col("customer_id").isNotNull())
@@ -394,21 +349,20 @@ def registry_from(contributions: DataFrame) -> DataFrame:
             .agg(F.min("join_date").alias("join_date"), F.sum("enrolments").cast("long").alias("enrolments")))
 
 
-def merge_members(spark, memberships: DataFrame, registry_name: str) -> DataFrame:
-    """Merge one enrolment batch into the table ``<registry_name>_enrolments`` of per-batch
-    contributions (skipped when a batch with the same fingerprint was merged before) and rebuild the
-    registry table ``registry_name`` from it.
+def merge_members(spark, memberships: DataFrame, registry_name: str, batch: str) -> DataFrame:
+    """Merge the enrolment batch named ``batch`` into the table ``<registry_name>_enrolments`` of
+    per-batch contributions and rebuild the registry table ``registry_name`` from it.
 
-    Minimum and sum do not depend on the order batches arrive in, so any merge order gives the same
-    registry. Returns the registry table.
+    A batch that was merged before is replaced: merging the same rows again changes nothing, and
+    merging them after rows were added counts every row once. Batches with other names add up even if
+    their rows are equal. Minimum and sum do not depend on the order batches arrive in. Returns the
+    registry table.
     """
     from cohortkit.sources import catalog
 
     contrib_name = f"{registry_name}_enrolments"
-    fingerprint = batch_fingerprint(memberships)
-    rows = member_contributions(memberships, fingerprint)
-    if not spark.catalog.tableExists(contrib_name):
-        catalog.replace_table(rows, contrib_name)
-    elif spark.table(contrib_name).where(F.col("batch") == fingerprint).limit(1).count() == 0:
-        catalog.append_rows(rows, contrib_name)
+    rows = member_contributions(memberships, batch)
+    if spark.catalog.tableExists(contrib_name):
+        rows = rows.unionByName(spark.table(contrib_name).where(F.col("batch") != batch))
+    catalog.replace_table(rows, contrib_name)
     return catalog.materialize(registry_from(spark.table(contrib_name)), registry_name)

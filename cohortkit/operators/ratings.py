@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import mean_half_up
-from cohortkit.operators.common import bounded_broadcast, rule_counts, top_k
+from cohortkit.operators.common import rule_counts, top_k
 
 SALES_COLS = ["game", "platform", "publisher", "developer", "games_sold", "year"]
 TITLE_MAX, TEXT_MAX = 100, 64
@@ -204,7 +204,7 @@ def screen_catalog(sales: DataFrame, reviews: DataFrame) -> tuple[DataFrame, Dat
     and ``rule`` (the first rule broken in that order) and the row's columns.
     """
     def tagged(df, tbl, text_cols):
-        dups = bounded_broadcast(_duplicate_titles(df).select("game", F.lit(True).alias("_dup")))
+        dups = _duplicate_titles(df).select("game", F.lit(True).alias("_dup"))
         rule = F.when(F.col("game").isNull(), "not_null").when(F.length("game") > TITLE_MAX, "max_length")
         for c in text_cols:
             rule = rule.when(F.length(c) > TEXT_MAX, "max_length")

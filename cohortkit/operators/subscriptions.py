@@ -18,7 +18,6 @@ from cohortkit.functions.dates import in_year, on_or_after_year
 from cohortkit.functions.numeric import (
     ratio_half_up, truncated_percent, whole_ratio_half_up)
 from cohortkit.operators import history as hist
-from cohortkit.operators.common import bounded_broadcast
 
 TRIAL, BASIC, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 PAID = (BASIC, PRO_MONTHLY, PRO_ANNUAL)
@@ -26,7 +25,7 @@ JOURNEY_SAMPLE = (1, 2, 11, 13, 15, 16, 18, 19)
 
 
 def _plans(plans: DataFrame) -> DataFrame:
-    return bounded_broadcast(plans.select("plan_id", "plan_name", "price"))
+    return plans.select("plan_id", "plan_name", "price")
 
 
 def _named(subs: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
@@ -52,8 +51,8 @@ def plan_popularity(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
 def customer_count(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct subscribers with a known plan, and over all rows."""
-    known = bounded_broadcast(plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
-                              .withColumn("_known", F.lit(True)), rows_of=plans)
+    known = (plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
+                              .withColumn("_known", F.lit(True)))
     per_customer = (subs.where(F.col("customer_id").isNotNull()).select("customer_id", "plan_id")
                     .join(known, "plan_id", "left")
                     .groupBy("customer_id").agg(F.max(F.coalesce("_known", F.lit(False))).alias("k")))
@@ -175,6 +174,8 @@ def days_to_plan_histogram(subs: DataFrame, source: int = TRIAL, target: int = P
     has C(t - lo - w(b-1)) - C(t - lo - wb) partners in bin b. Each target event is probed at the
     n+1 bin edges with one running count per customer.
     """
+    if (hi - lo) % n:
+        raise ValueError("the range must divide into bins of whole days")
     width = (hi - lo) // n
     ok = F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
     src = (subs.where(ok & (F.col("plan_id") == source)).groupBy("customer_id", "start_date")
@@ -245,8 +246,7 @@ def next_plan_mix(subs: DataFrame, plans: DataFrame, source: int = TRIAL) -> Dat
 
 def plan_snapshot(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
     """Customers per plan in force on ``as_of``, each counted once, with their share."""
-    names = bounded_broadcast(plans.groupBy("plan_id").agg(F.min("plan_name").alias("plan_name")),
-                              rows_of=plans)
+    names = plans.groupBy("plan_id").agg(F.min("plan_name").alias("plan_name"))
     counts = hist.plan_in_force(subs, as_of).groupBy("plan_id").agg(F.count("*").alias("customers"))
     total = F.sum("customers").over(Window.partitionBy())
     return (counts.join(names, "plan_id", "left")
@@ -368,8 +368,8 @@ def subscription_log_checks(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Counts of log rows breaking each validity rule (zero counts included)."""
     from cohortkit.operators.common import rule_counts
 
-    known = bounded_broadcast(plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
-                              .withColumn("_known", F.lit(True)), rows_of=plans)
+    known = (plans.where(F.col("plan_id").isNotNull()).select("plan_id").distinct()
+                              .withColumn("_known", F.lit(True)))
     cols = ["customer_id", "plan_id", "start_date", "logged_at"]
     rows = subs.select(*cols).join(known, "plan_id", "left")
     row_rules = rule_counts(rows, [
@@ -408,13 +408,13 @@ def payment_schedule(subs: DataFrame, plans: DataFrame, until: str | None = None
     of each later month, an annual plan every twelve months, until the customer's next plan starts.
     Trial, churn and unknown plans bill nothing. A change from a monthly plan to a pricier plan
     starts billing at once, with the price of the month already paid deducted from its first
-    payment; a change listed in ``deferred`` starts billing when the paid month ends instead.
+    payment if that month isn't over (on the renewal day it is); a change listed in ``deferred`` starts billing when the paid month ends instead.
 
     Work is linear in the log and in the payments produced: the per-customer window runs on the
     log collapsed to one row per customer and day.
     """
     prices = _plans(plans).groupBy("plan_id").agg(F.max("price").alias("price"))
-    states = hist.day_states(subs).join(F.broadcast(prices), "plan_id", "left")
+    states = hist.day_states(subs).join(prices, "plan_id", "left")
     if until is None:
         until = states.agg(F.last_day(F.max("start_date"))).scalar()
     horizon = F.lit(until).cast("date")
@@ -424,17 +424,19 @@ def payment_schedule(subs: DataFrame, plans: DataFrame, until: str | None = None
               .withColumn("prev_start", F.lag("start_date").over(w))
               .withColumn("prev_price", F.lag("price").over(w)))
 
-    # The previous monthly plan's last payment before this change, and the end of the month it paid.
+    # The end of the month that the previous monthly plan's last payment before this change paid.
     # months_between is fractional around short months, so test the neighbouring whole months too.
     whole = F.floor(F.months_between("start_date", "prev_start")).cast("int")
-    on = [F.add_months("prev_start", whole + j) for j in (1, 0, -1)]
-    last_paid = F.when(on[0] < F.col("start_date"), on[0]).when(on[1] < F.col("start_date"), on[1]).otherwise(on[2])
+    on = [F.add_months("prev_start", whole + j) for j in (2, 1, 0)]
+    paid_until = (F.when(on[1] < F.col("start_date"), on[0]).when(on[2] < F.col("start_date"), on[1])
+                  .otherwise(on[2]))
     prev_monthly = F.col("prev_plan").isin(*monthly)
     is_deferred = F.lit(False)
     for a, b in deferred:
         is_deferred = is_deferred | ((F.col("prev_plan") == a) & (F.col("plan_id") == b))
-    first_bill = F.when(prev_monthly & is_deferred, F.add_months(last_paid, 1)).otherwise(F.col("start_date"))
-    credit = F.when(prev_monthly & ~is_deferred & (F.col("price") > F.col("prev_price")),
+    first_bill = F.when(prev_monthly & is_deferred, paid_until).otherwise(F.col("start_date"))
+    credit = F.when(prev_monthly & ~is_deferred & (F.col("price") > F.col("prev_price"))
+                    & (paid_until > F.col("start_date")),
                     F.col("prev_price")).otherwise(F.lit(0))
     step = F.when(F.col("plan_id").isin(*annual), F.lit(12)).otherwise(F.lit(1))
     stop = F.least(F.coalesce(F.date_sub("next_date", 1), horizon), horizon)
@@ -466,5 +468,5 @@ def plan_revenue_by_month(subs: DataFrame, plans: DataFrame, until: str | None =
                 .groupBy(F.trunc("payment_date", "month").alias("month"), "plan_id")
                 .agg(F.count("*").cast("long").alias("payments"),
                      F.sum("amount").cast("decimal(14,2)").alias("amount")))
-    return per_plan.join(F.broadcast(names), "plan_id", "left").select("month", "plan_id", "plan_name",
+    return per_plan.join(names, "plan_id", "left").select("month", "plan_id", "plan_name",
                                                                         "payments", "amount")

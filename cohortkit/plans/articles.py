@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators import articles as ops
 from cohortkit.sources import catalog
-from cohortkit.sources.files import NULL_MARK
-from cohortkit.sources.tables import read_table
+from cohortkit.sources.files import NULL_MARK, read_csv
+from cohortkit.sources.tables import SCHEMAS, read_table
 
 NEWS_NAMESPACE = "news"
 
-# Options of the CSV archive tables: header row, doubled quotes, NULL written as \N, spaces kept.
+# Options of the CSV archive tables: header row, doubled quotes, NULL marked, spaces kept.
 CSV_TABLE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARK,
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "multiLine": "true"}
@@ -64,3 +65,26 @@ def normalize_article_descriptions(spark: SparkSession, root: str, namespace: st
     table ``<namespace>.clean_archive``, replacing the earlier version; returns the rows read back."""
     cleaned = ops.normalize_descriptions(_articles(spark, root))
     return _write_archive(spark, cleaned, "clean_archive", namespace, location)
+
+
+def load_article_archive(spark: SparkSession, path: str, namespace: str = NEWS_NAMESPACE,
+                         location: str | None = None) -> DataFrame:
+    """Load an article archive from CSV into ``<namespace>.articles``, keyed by ``article_key``.
+
+    Records whose key is NULL or occurs more than once (every copy of it) are set aside in
+    ``<namespace>.articles_quarantine`` with the rule they broke. All columns stay text, unchanged.
+    Returns the saved articles.
+    """
+    catalog.ensure_namespace(spark, namespace, location)
+    columns = [c.split()[0] for c in SCHEMAS["articles"].split(", ")]
+    rows = read_csv(spark, path, SCHEMAS["articles"], multiline=True)
+    repeated = rows.groupBy("article_key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "article_key", F.lit("unique").alias("repeated"))
+    rule = F.when(F.col("article_key").isNull(), F.lit("not_null")).otherwise(F.col("repeated"))
+    tagged = rows.join(repeated, "article_key", "left").select(*columns, rule.alias("rule")).withColumn(
+        "accepted", F.col("rule").isNull())
+    folder = catalog.write_version(tagged, f"{namespace}.articles", partition_by=["accepted"])
+    catalog.point_table(spark, f"{namespace}.articles", f"{folder}/accepted=true", SCHEMAS["articles"])
+    written = spark.read.schema(f"{SCHEMAS['articles']}, rule string, accepted boolean").parquet(folder)
+    catalog.replace_table(written.where(~F.col("accepted")).drop("accepted"), f"{namespace}.articles_quarantine")
+    return spark.table(f"{namespace}.articles")

@@ -124,14 +124,16 @@ def load_diner_tables(spark: SparkSession, root: str, namespace: str = DINER_NAM
 
 
 def member_registry(spark: SparkSession, root: str, namespace: str = DINER_NAMESPACE,
-                    registry: str | None = None, location: str | None = None) -> DataFrame:
+                    registry: str | None = None, batch: str | None = None,
+                    location: str | None = None) -> DataFrame:
     """Merge the enrolment rows under ``root`` into a member registry (one row per customer:
-    earliest join date, number of enrolment rows) and return the registry. Merging the same rows
-    again changes nothing, and batches merge in any order to the same registry.
+    earliest join date, number of enrolment rows) and return the registry. The rows replace those that
+    the same ``batch`` (default: the folder) brought before, so a rerun changes nothing and a table that
+    has grown is counted once; batches merge in any order to the same registry.
 
     ``registry`` names the registry table within ``namespace``; by default each source folder feeds
     a registry of its own, named after a digest of the folder path.
     """
     catalog.ensure_namespace(spark, namespace, location)
     registry = registry or f"member_registry_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-    return ops.merge_members(spark, read_table(spark, root, "memberships"), f"{namespace}.{registry}")
+    return ops.merge_members(spark, read_table(spark, root, "memberships"), f"{namespace}.{registry}", batch or root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import ratings as ops
 from cohortkit.sources import catalog
+from cohortkit.sources.files import read_csv
 from cohortkit.sources.tables import SCHEMAS, read_table, read_table_checked, schema_of
 
 
@@ -95,14 +96,34 @@ def load_game_catalog(spark: SparkSession, root: str, namespace: str = CATALOG_N
     Accepted rows replace the ``sales`` and ``reviews`` tables unchanged; rejected rows go to
     ``quarantine`` with the table and rule they broke; ``load_report`` holds accepted and rejected
     counts per table. Returns the accepted sales rows, read back from the saved table.
+    """
+    return _save_screened(spark, read_table_checked(spark, root, "game_sales"),
+                          read_table_checked(spark, root, "game_reviews"), namespace, location)
+
+
+def load_game_csv(spark: SparkSession, sales_path: str, reviews_path: str, namespace: str = "game_csv",
+                  location: str | None = None) -> DataFrame:
+    """Load the sales and review exports from CSV as :func:`load_game_catalog` loads tables, and return
+    each accepted title with its scores (NULL without an accepted review).
+
+    Columns bind by position after the header line; a line that does not fit the declared types fails
+    the load.
+    """
+    sales = _save_screened(spark, read_csv(spark, sales_path, SCHEMAS["game_sales"], multiline=True),
+                           read_csv(spark, reviews_path, SCHEMAS["game_reviews"], multiline=True), namespace, location)
+    return sales.join(spark.table(f"{namespace}.reviews"), "game", "left")
+
+
+def _save_screened(spark: SparkSession, sales: DataFrame, reviews: DataFrame, namespace: str,
+                   location: str | None) -> DataFrame:
+    """Save accepted rows, quarantine and report; return the saved sales.
 
     Each input is screened once: its rows, tagged with the rule they break (if any), are written
     once, split into ``accepted=true`` and ``accepted=false`` folders. The accepted tables point at
     the first, and the quarantine and the report are cut from the written files.
     """
     catalog.ensure_namespace(spark, namespace, location)
-    sales, reviews = ops.screen_catalog(read_table_checked(spark, root, "game_sales"),
-                                        read_table_checked(spark, root, "game_reviews"))
+    sales, reviews = ops.screen_catalog(sales, reviews)
     rejected, counts = [], []
     for df, table, name in ((sales, "game_sales", "sales"), (reviews, "game_reviews", "reviews")):
         cols = [f.name for f in schema_of(table).fields]
@@ -112,8 +133,9 @@ def load_game_catalog(spark: SparkSession, root: str, namespace: str = CATALOG_N
         written = spark.read.schema(f"{SCHEMAS[table]}, rule string, accepted boolean").parquet(folder)
         rejected.append(written.where(~F.col("accepted"))
                         .select(F.lit(table).alias("tbl"), "rule", F.to_json(F.struct(*cols)).alias("row")))
-        counts.append(written.groupBy(F.lit(table).alias("tbl"))
-                      .agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
+        # Without a key, an empty table is reported too.
+        counts.append(written.agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+                      .select(F.lit(table).alias("tbl"), "accepted", "rejected"))
     catalog.replace_table(rejected[0].unionByName(rejected[1]), f"{namespace}.quarantine")
     catalog.replace_table(counts[0].unionByName(counts[1]), f"{namespace}.load_report")
     return spark.table(f"{namespace}.sales")

@@ -17,8 +17,7 @@ from cohortkit.streaming.sources import read_stream
 
 
 def _till(spark, root, max_files):
-    return read_stream(spark, root, "diner_purchases", glob="diner_purchases*.parquet",
-                       max_files_per_trigger=max_files)
+    return read_stream(spark, root, "diner_purchases", max_files_per_trigger=max_files)
 
 
 def _wait(queries) -> None:
@@ -72,7 +71,6 @@ def stream_subscription_status(spark: SparkSession, root: str, state_dir: str |
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Each subscriber's current plan, kept by a stream over the plan-change log."""
     state_dir = state_dir or run_folder(spark, "subscription_status_stream")
-    log = read_stream(spark, root, "subscriptions", glob="subscriptions*.parquet",
-                      max_files_per_trigger=max_files_per_trigger)
+    log = read_stream(spark, root, "subscriptions", max_files_per_trigger=max_files_per_trigger)
     _wait(jobs.start_subscription_status(log, state_dir, compact_every=compact_every))
     return jobs.subscription_status_table(spark, state_dir)

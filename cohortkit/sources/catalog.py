@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create namespace ``name`` if it is missing, at ``location`` when given."""
+    """Create namespace ``name`` if it is missing, at ``location`` when given.
+
+    On a cluster the tables must lie on storage that all nodes share: without a location, a warehouse
+    folder on a local disk is refused.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not location and not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise RuntimeError("name a location on shared storage, or set spark.sql.warehouse.dir to one")
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     else:
@@ -74,12 +81,19 @@ def point_table(spark: SparkSession, name: str, folder: str, schema: StructType
                 partition_by: list[str] | None = None) -> DataFrame:
     """Point external table ``name`` at the files in ``folder``, read with ``schema``.
 
-    An existing entry is dropped first only if it is external (or a view), which removes the
-    catalog entry and never the data; a managed table is refused.
+    A table with the same columns only gets the new location, in one step, so readers always find it.
+    One with others is dropped first, if it is external (or a view), which removes the catalog entry and
+    never the data; a managed table is refused.
     """
     ns, table = _split(name)
     if spark.catalog.tableExists(f"{ns}.{table}"):
         kind = spark.catalog.getTable(name).tableType
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        columns = [(f.name, f.dataType) for f in wanted.fields]
+        if kind == "EXTERNAL" and not partition_by and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns:
+            spark.sql(f"ALTER TABLE `{ns}`.`{table}` SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
         if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
             raise RuntimeError(f"{name} is a {kind} table; only external tables are re-pointed")
         spark.sql(f"DROP TABLE `{ns}`.`{table}`")

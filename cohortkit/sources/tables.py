@@ -8,6 +8,8 @@ wrong types. Column pruning and filter pushdown reach the Parquet scan because t
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -60,11 +62,17 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Fail unless the stored columns of ``name`` match its declared schema exactly.
+    """Fail unless the stored columns of ``name`` match its declared schema in every file.
 
-    Only file footers are read (no data), so the check is cheap at any table size.
+    A Spark job reads all footers and merges their schemas, which fails where files disagree on a
+    type; no data is read.
     """
-    stored = spark.read.parquet(table_path(root, name)).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "MERGE_SCHEMA" not in str(exc):
+            raise
+        raise SchemaMismatch(f"{name}: its files differ in their columns' types") from exc
     declared = schema_of(name)
     got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]

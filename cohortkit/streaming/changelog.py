@@ -62,14 +62,14 @@ class KeyedChangelog:
     def _cols(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def _write(self, rows: DataFrame, path: str, by: list[str]) -> None:
-        if by:
-            # Cluster rows by the layout columns first, so each folder gets one file per write
-            # rather than one per shuffle partition.
-            rows = rows.repartition(*by)
+    def _write(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+        if self.partition_by:
+            # Cluster rows by the key columns of the layout first, so each folder gets one file per
+            # write rather than one per shuffle partition.
+            rows = rows.repartition(*self.partition_by)
         writer = rows.write.mode("append")
-        if by:
-            writer = writer.partitionBy(*by)
+        if folders:
+            writer = writer.partitionBy(*folders)
         writer.parquet(path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

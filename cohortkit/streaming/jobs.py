@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.operators import loyalty
-from cohortkit.operators.common import bounded_broadcast
 from cohortkit.streaming.changelog import KeyedChangelog
 
 LEDGER_SCHEMA = "customer_id string, order_date date, product_name string, price int, member string"
@@ -50,7 +49,7 @@ def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def start_purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFrame,
                           state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    ledger = loyalty.purchase_ledger(purchases, memberships, dishes, collapse=False)
+    ledger = loyalty.purchase_ledger(purchases, memberships, dishes)
     writer = (ledger.writeStream.format("parquet").outputMode("append")
               .option("path", f"{state_dir}/ledger"))
     return _start(writer, state_dir, trigger)
@@ -81,7 +80,7 @@ def _new_customers(state_dir: str) -> KeyedChangelog:
 def start_daily_revenue(purchases: DataFrame, dishes: DataFrame, state_dir: str,
                         trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> list[StreamingQuery]:
     """Starts the two queries (totals, new customers); both must run for the table to be current."""
-    menu = bounded_broadcast(dishes.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    menu = dishes.where(F.col("product_id").isNotNull()).select("product_id", "price")
     pairs = (purchases.where(F.col("order_date").isNotNull())
              .select("order_date", "customer_id", "product_id")
              .join(menu, "product_id"))

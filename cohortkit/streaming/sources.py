@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``, with its declared schema.
 
-    Files are taken oldest first (the order they arrived). ``glob`` restricts the files read, for
-    a folder that holds several tables (for example ``"diner_purchases.parquet"``).
-    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    The table may be one file, several files or folders of part files, as long as their names begin
+    with the table's; if there is none yet, this raises an error. Files are taken oldest first (the
+    order they arrived). ``max_files_per_trigger`` bounds the size of one micro-batch.
     """
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    spark.read.schema(SCHEMAS[name]).parquet(path)  # fails if nothing matches; a stream would wait
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)

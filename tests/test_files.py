@@ -15,16 +15,16 @@ SCHEMA = "id int, txt string"
 def test_round_trip_keeps_text_exactly(spark):
     # Made-up awkward values for the test.
     rows = [(1, 'say "hi", then go'), (2, "two\nlines"), (3, "  padded  "), (4, ""), (5, None),
-            (6, "café, naïve"), (7, "back\\slash"), (8, '"'), (9, ",")]
+            (6, "café, naïve"), (7, "back\\slash"), (8, '"'), (9, ","), (10, "\\N")]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
     write_csv(df, path)
-    back = sorted(map(tuple, read_csv(spark, path, SCHEMA).collect()))
+    back = sorted(map(tuple, read_csv(spark, path, SCHEMA, multiline=True).collect()))
     assert back == sorted(rows)
     header = open(os.path.join(path, sorted(f for f in os.listdir(path) if f.endswith(".csv"))[0])).readline()
     assert header.strip() == "id,txt"
-    inferred = read_csv_inferred(spark, path)
-    assert inferred.columns == ["id", "txt"]
+    inferred = read_csv_inferred(spark, path, multiline=True)
+    assert sorted(map(tuple, inferred.collect())) == sorted(rows)
 
 
 def test_typed_load_fails_on_a_bad_row(spark):

@@ -147,11 +147,3 @@ def test_snapshot_counts_add_up(spark, data_root):
             .where(F.col("customer_id").isNotNull() & (F.col("start_date") <= F.lit("2020-12-31").cast("date")))
             .select("customer_id").distinct().count())
     assert sum(r.customers for r in snap) == seen
-
-
-def test_ledger_plans_agree(diner):
-    # The collapsed plan (used when enrolments are too many to broadcast) gives the same rows.
-    p, dishes, m = diner
-    plain = sorted(map(tuple, ops.purchase_ledger(p, m, dishes, collapse=False).collect()), key=str)
-    collapsed = sorted(map(tuple, ops.purchase_ledger(p, m, dishes, collapse=True).collect()), key=str)
-    assert plain == collapsed and len(plain) == len(TILL)

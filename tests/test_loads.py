@@ -74,12 +74,35 @@ def test_registry_merge_is_idempotent_and_order_free(spark, data_root):
     odd_month = F.coalesce(F.month("join_date") % 2 == 1, F.lit(False))
     a, b = members.where(odd_month), members.where(~odd_month)
     spark.sql("CREATE DATABASE IF NOT EXISTS reg_t")
-    ab = merge_members(spark, a, "reg_t.ab")
-    ab = merge_members(spark, b, "reg_t.ab")
+    ab = merge_members(spark, a, "reg_t.ab", "a")
+    ab = merge_members(spark, b, "reg_t.ab", "b")
     ab_rows = sorted(map(tuple, ab.collect()), key=str)
-    ab_again = sorted(map(tuple, merge_members(spark, b, "reg_t.ab").collect()), key=str)
-    merge_members(spark, b, "reg_t.ba")
-    ba_rows = sorted(map(tuple, merge_members(spark, a, "reg_t.ba").collect()), key=str)
+    ab_again = sorted(map(tuple, merge_members(spark, b, "reg_t.ab", "b").collect()), key=str)
+    merge_members(spark, b, "reg_t.ba", "b")
+    ba_rows = sorted(map(tuple, merge_members(spark, a, "reg_t.ba", "a").collect()), key=str)
     assert ab_rows == ab_again == ba_rows
-    whole = sorted(map(tuple, merge_members(spark, members, "reg_t.whole").collect()), key=str)
+    whole = sorted(map(tuple, merge_members(spark, members, "reg_t.whole", "members").collect()), key=str)
     assert ab_rows == whole
+
+
+def test_registry_counts_added_rows_once_and_equal_batches_twice(spark):
+    from cohortkit.sources.catalog import ensure_namespace
+    ensure_namespace(spark, "reg_t")
+    first = spark.createDataFrame([("C1", None)], "customer_id string, join_date date")
+    grown = first.union(spark.createDataFrame([("C2", None)], first.schema))
+    merge_members(spark, first, "reg_t.grown", "january")
+    merged = merge_members(spark, grown, "reg_t.grown", "january")
+    assert {r.customer_id: r.enrolments for r in merged.collect()} == {"C1": 1, "C2": 1}
+    merged = merge_members(spark, grown, "reg_t.grown", "february")
+    assert {r.customer_id: r.enrolments for r in merged.collect()} == {"C1": 2, "C2": 2}
+
+
+def test_a_type_change_in_any_file_is_refused(spark, scratch):
+    import pytest
+
+    from cohortkit.sources.tables import SchemaMismatch, check_schema
+    spark.sql("select 1 product_id, 'tea' product_name, 2 price").write.parquet(f"{scratch}/types/dishes.parquet")
+    check_schema(spark, f"{scratch}/types", "dishes")
+    spark.sql("select 1L product_id, 'tea' product_name, 2 price").write.mode("append").parquet(f"{scratch}/types/dishes.parquet")
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark, f"{scratch}/types", "dishes")

@@ -43,12 +43,10 @@ def brute_schedule(log, prices):
             first, credit = start, Decimal(0)
             if i > 0 and states[i - 1][1] in MONTHLY:
                 prev_start, prev_plan = states[i - 1]
-                paid, j = prev_start, 0
-                while add_months(prev_start, j) < start:
-                    paid, j = add_months(prev_start, j), j + 1
+                due = next(d for j in range(999) if (d := add_months(prev_start, j)) >= start)
                 if (prev_plan, plan) in DEFERRED:
-                    first = add_months(paid, 1)
-                elif prices.get(prev_plan) is not None and price > prices[prev_plan]:
+                    first = due
+                elif due > start and prices.get(prev_plan) is not None and price > prices[prev_plan]:
                     credit = prices[prev_plan]
             step = 12 if plan in ANNUAL else 1
             k = 0
@@ -85,6 +83,17 @@ def test_made_up_histories(spark):
     assert sum(r.payments for r in per_month) == len(brute_schedule(log, PRICES))
 
 
+def test_upgrade_around_the_renewal_day(spark):
+    d, plans = dt.date, spark.createDataFrame([(k, f"p{k}", v) for k, v in PRICES.items()],
+                                              "plan_id int, plan_name string, price decimal(5,2)")
+    # A month paid on 10 January is used up on 10 February: only upgrades before that day are credited.
+    for day, amounts in ((9, ["9.90", "10.00"]), (10, ["9.90", "19.90"]), (11, ["9.90", "9.90", "10.00"])):
+        subs = spark.createDataFrame([(1, 1, d(2021, 1, 10)), (1, 2, d(2021, 2, day))],
+                                     "customer_id bigint, plan_id int, start_date date")
+        rows = payment_schedule(subs, plans).orderBy("payment_date").collect()
+        assert [str(r.amount) for r in rows] == amounts, day
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_schedule_matches_walk_on_tables(spark, data_root, dataset):
     root = os.path.join(data_root, dataset)

@@ -128,3 +128,14 @@ def test_stream_survives_a_failure_after_writing(spark, landing, name, monkeypat
     got = rows_of_spark(job(spark, folder, state_dir=state, max_files_per_trigger=1, compact_every=2))
     whole = _expected_inputs(folder, till, log)
     assert_same_rows(got, rows_of_duck(duck_for(whole), reference_sql(name)))
+
+
+def test_tables_stored_as_folders_are_read(spark, data_root):
+    src, folder = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(src, "dishes.parquet"), folder)
+    spark.read.parquet(os.path.join(src, "diner_purchases.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "diner_purchases.parquet"))
+    want = rows_of_duck(duck_for(src), reference_sql("loyalty_points"))
+    assert_same_rows(rows_of_spark(streams.stream_loyalty_points(spark, folder)), want)
+    with pytest.raises(Exception):
+        streams.stream_subscription_status(spark, folder)
