@@ -150,8 +150,9 @@ def repeated_starts(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFra
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     _runs(docs, length).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    often = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    runs.join(often, "seed").write.parquet(f"{folder}/candidates")
+    # Read back from a table, the seeds get a shuffle of their own, so the join can split a common one.
+    runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed").write.parquet(f"{folder}/seeds")
+    runs.join(spark.read.parquet(f"{folder}/seeds"), "seed").write.parquet(f"{folder}/candidates")
     runs = spark.read.parquet(f"{folder}/candidates")
 
     kinds = runs.groupBy("seed", "name").agg(
