@@ -61,8 +61,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity, by a model that learns from three quarters of the labelled ones."""
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     fold = remainder("doc_id", 4)
-    learnt = docs.where(fold != 2).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity_model(learnt), name="score")
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity_model(docs, labels.where(fold != 2)), name="score")
     return scored.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= DECISION).cast("int").alias("predicted"))
 
