@@ -172,7 +172,7 @@ def game_constraint_violations(sales: DataFrame, reviews: DataFrame) -> DataFram
             .unionByName(unique(sales, "game_sales")).unionByName(unique(reviews, "game_reviews")))
 
 
-def profile(df: DataFrame, numeric_format: dict[str, str] | None = None) -> DataFrame:
+def profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct non-NULL values, min and max as text, and the mean of
     numeric columns. All statistics come from a single aggregate over the table."""
     numeric = {f.name for f in df.schema.fields

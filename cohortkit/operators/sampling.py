@@ -63,15 +63,18 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, bucket_bits: int = 2
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
-    ided = row_identity(df)
-    text = content_text(cols)
-    h = F.xxhash64(F.lit(seed), text, F.col("_copy"))
-    hashed = (ided.withColumn("_text", text).withColumn("_h", h)
-              .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits)))
+    text = F.md5(content_text(cols))
+
+    def placed(ided: DataFrame) -> DataFrame:
+        return (ided.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_text"), F.col("_copy")))
+                .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits)))
+
+    hashed = placed(row_identity(df).withColumn("_text", text))
 
     # Running totals over at most 2**bucket_bits histogram rows locate the bucket holding the cut;
-    # the total count (and so the exact sample size) comes from the same pass.
-    hist = hashed.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    # the total count (and so the exact sample size) comes from the same pass. It counts digests, so
+    # the rows' own text is shuffled only when the sample is drawn.
+    hist = placed(row_identity(df.select(text.alias("_text")))).groupBy("_bucket").agg(F.count("*").alias("_size"))
     share = F.lit(str(Decimal(str(fraction)))).cast("decimal(20,18)")
     running = (hist.withColumn("_upto", F.sum("_size").over(
                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
