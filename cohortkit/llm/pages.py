@@ -36,6 +36,8 @@ HINTS = {
     "form": "form login newsletter search signup subscribe subscription",
 }
 HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
+# Training pages say in this attribute which elements are main text.
+MARK = "data-cohortkit-main"
 KINDS = 2  # inline and block children follow their parents differently strongly
 
 
@@ -51,9 +53,9 @@ class Page:
 
 
 class _Builder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, marked: bool) -> None:
         super().__init__(convert_charrefs=True)
-        self.page, self.open, self.silent = Page(), [0], 0
+        self.page, self.open, self.silent, self.marked = Page(), [0], 0, marked
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -67,7 +69,7 @@ class _Builder(HTMLParser):
         page.parents.append(self.open[-1])
         page.tags.append(tag)
         page.hints.append({HINT_OF[n] for n in names if n in HINT_OF} | ({"notice"} if "hidden" in values else set()))
-        page.marks.append(int(values.get("data-main") or page.marks[self.open[-1]]))
+        page.marks.append(int(self.marked and values.get(MARK) or page.marks[self.open[-1]]))
         self.open.append(len(page.tags) - 1)
         self.silent += tag in SILENT
 
@@ -99,11 +101,23 @@ class _Builder(HTMLParser):
         if not self.silent:
             self.page.pieces.append((self.open[-1], data))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...`` up to the next ``>``. Only drawings and formulas have sections of literal text."""
+        if self.rawdata.startswith("<![CDATA[", i) and any(self.page.tags[o] in ("svg", "math") for o in self.open):
+            end = self.rawdata.find("]]>", i)
+            self.handle_data(self.rawdata[i + 9:end if end >= 0 else None])
+            return end + 3 if end >= 0 else len(self.rawdata)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
-def read_page(html: str | None) -> Page:
-    """Parse whole HTML, however broken: unclosed and stray tags are settled the way browsers do."""
-    builder = _Builder()
-    builder.feed(html or "")
+
+def read_page(html: str | None, marked: bool = False) -> Page:
+    """Parse whole HTML, however broken: unclosed and stray tags are settled the way browsers do.
+
+    Marks of main text are read only from ``marked`` pages.
+    """
+    builder = _Builder(marked)
+    # Numbers of eight digits are no characters either, and Python refuses to read very long ones.
+    builder.feed(re.sub("&#([0-9]{9,})", lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html or ""))
     builder.close()
     return builder.page
 
@@ -174,14 +188,14 @@ class PageModel:
 
 
 def fit_page_model(labelled: list[str], epochs: int = 15, rate: float = 0.3, shrink: float = 1e-2) -> PageModel:
-    """Fit the potentials to pages whose elements carry ``data-main="1"`` or ``"0"``, inherited by what they
+    """Fit the potentials to pages whose elements carry ``data-cohortkit-main="1"`` or ``"0"``, inherited by what they
     hold.
 
     Pair potentials are the observed probabilities of a child's state given its parent's, so that children
     without a feature don't sway the parent, however many they are. Features are fitted by gradient steps on
     the likelihood, observed minus expected counts, page by page.
     """
-    pages = [(p, features(p)) for p in map(read_page, labelled)]
+    pages = [(p, features(p)) for p in (read_page(html, marked=True) for html in labelled)]
     pairs = np.ones((KINDS, 2, 2))
     for page, _ in pages:
         for i in range(1, len(page.tags)):
@@ -228,14 +242,14 @@ def labelled_pages(count: int = 250, seed: int = 0) -> list[str]:
     def clutter() -> str:
         some = draw.choice([paragraph(), text(3, 30), links(3), f"<p>{text(1, 30)}</p><p>{text(1, 30)}</p>"])
         return draw.choice([
-            f"<nav data-main=0>{links(draw.randint(2, 7))}</nav>", f"<aside data-main=0><h3>{text(1, 4)}</h3>{some}</aside>",
-            f"<div data-main=0 {named('ad', 'ads banner', 'sponsored', 'advert-box', 'promo')}>{some}</div>",
-            f"<div data-main=0 {named('cookie-notice', 'alert', 'consent', 'notice', 'popup')}>{some}<button>{text(1, 2)}</button></div>",
-            f"<section data-main=0 {named('comments', 'comment-list', 'replies')}><h3>{text(1, 3)}</h3>{many(paragraph())}</section>",
-            f"<div data-main=0 {named('comments', 'comment', 'discussion')}><div><b>{text(1, 2)}</b>{paragraph()}</div></div>",
-            f"<div data-main=0 {named('sidebar', 'related', 'share', 'widget')}>{some}</div>",
-            f"<div data-main=0 {named('menu', 'navbar', 'breadcrumbs')}>{links(4)}</div>",
-            f"<form data-main=0><label>{text(1, 3)}</label><input><p>{text(1, 15)}</p><button>{text(1, 2)}</button></form>"])
+            f"<nav data-cohortkit-main=0>{links(draw.randint(2, 7))}</nav>", f"<aside data-cohortkit-main=0><h3>{text(1, 4)}</h3>{some}</aside>",
+            f"<div data-cohortkit-main=0 {named('ad', 'ads banner', 'sponsored', 'advert-box', 'promo')}>{some}</div>",
+            f"<div data-cohortkit-main=0 {named('cookie-notice', 'alert', 'consent', 'notice', 'popup')}>{some}<button>{text(1, 2)}</button></div>",
+            f"<section data-cohortkit-main=0 {named('comments', 'comment-list', 'replies')}><h3>{text(1, 3)}</h3>{many(paragraph())}</section>",
+            f"<div data-cohortkit-main=0 {named('comments', 'comment', 'discussion')}><div><b>{text(1, 2)}</b>{paragraph()}</div></div>",
+            f"<div data-cohortkit-main=0 {named('sidebar', 'related', 'share', 'widget')}>{some}</div>",
+            f"<div data-cohortkit-main=0 {named('menu', 'navbar', 'breadcrumbs')}>{links(4)}</div>",
+            f"<form data-cohortkit-main=0><label>{text(1, 3)}</label><input><p>{text(1, 15)}</p><button>{text(1, 2)}</button></form>"])
 
     def many(part: str) -> str:
         return part + "".join(paragraph() for _ in range(draw.choice([0] * 9 + [60])))
@@ -244,7 +258,7 @@ def labelled_pages(count: int = 250, seed: int = 0) -> list[str]:
     for _ in range(count):
         holder = draw.choice(["article", "article", "main", f"div {named('content', 'post', 'entry-content', 'article-body', 'main')}"])
         inside = many(prose()) + (clutter() if draw.random() < 0.4 else "") + (paragraph() if draw.random() < 0.3 else "")
-        main = f"<{holder} data-main=1>{inside}</{holder.split()[0]}>"
+        main = f"<{holder} data-cohortkit-main=1>{inside}</{holder.split()[0]}>"
         before = "".join(clutter() for _ in range(draw.randint(0, 3)))
         after = "".join(clutter() for _ in range(draw.randint(0, 3)))
         top = draw.choice(["", f"<header><a>{text(1, 3)}</a><p>{text(1, 9)}</p></header>", f'<div class="header">{text(1, 5)}</div>'])
