@@ -17,6 +17,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code dfn em font i kbd label mark q s samp small span strike strong sub sup "
              "time tt u var wbr".split())
 SILENT = set("head script style template noscript title textarea select iframe object svg".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+HEADED = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Start tags that end an open element of the given kinds, as far as the nearest of the barriers.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -58,6 +60,8 @@ class _Builder(HTMLParser):
         self.page, self.open, self.silent, self.marked = Page(), [0], 0, marked
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEADED:
+            self._end_head()
         if tag not in INLINE:
             self.page.pieces.append((-1, " "))
             if tag != "br":
@@ -73,6 +77,10 @@ class _Builder(HTMLParser):
         self.open.append(len(page.tags) - 1)
         self.silent += tag in SILENT
 
+    def _end_head(self) -> None:
+        while self.page.tags[self.open[-1]] == "head":
+            self._close(len(self.open) - 1)
+
     def _end_implied(self, tag: str) -> None:
         ends = CLOSES.get(tag, set()) | {"p"}
         for depth in range(len(self.open) - 1, 0, -1):
@@ -98,6 +106,8 @@ class _Builder(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self._end_head()
         if not self.silent:
             self.page.pieces.append((self.open[-1], data))
 
