@@ -14,12 +14,14 @@ def remainder(id_col: str, modulus: int) -> Column:
 def sample_per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
     """About ``most`` rows of each label, all of them where there are fewer; of equal rows one.
 
-    The choice depends only on the hash of ``key``, so it is the same in any layout of the rows. As copies share
-    their hash, a row that occurs very often would otherwise come with all of them.
+    The choice depends only on the hash of ``key``, so it is the same in any layout of the rows. Copies share
+    their hash and count once, both in the sample and in the share of a label's rows that it takes.
     ``label`` must have few distinct values: their counts pass through the driver.
     """
-    shares = {r[0]: min(1.0, most / r[1]) for r in rows.groupBy(label).agg(F.count("*")).collect() if r[0] is not None}
+    place = F.xxhash64(F.lit(11), key)
+    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count_distinct(place)).collect()
+    shares = {r[0]: min(1.0, most / r[1]) for r in sizes}
     if not shares:
         return rows.where(F.lit(False))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(label)]
-    return rows.where((F.pmod(F.xxhash64(F.lit(11), key), F.lit(1_000_000)) < share * 1_000_000)).distinct()
+    return rows.where((F.pmod(place, F.lit(1_000_000)) < share * 1_000_000)).distinct()
