@@ -18,14 +18,14 @@ from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.simhash import drop_near_duplicates
 from cohortkit.session import run_folder
 
-# Documents whose likeliest language is less likely than this are rejected.
-LEAST_CERTAIN = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the corpus has labels for."""
+    """Drop documents for which no language can be named.
+
+    An uncertain answer is no reason to drop one: very short and mixed texts are often good.
+    """
     found = identify_languages(docs, train_language_model(docs), name="predicted language", score="certainty")
-    return found.where((F.col("predicted language") != UNDETERMINED) & (F.col("certainty") >= LEAST_CERTAIN)).select(*docs.columns)
+    return found.where(F.col("predicted language") != UNDETERMINED).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
