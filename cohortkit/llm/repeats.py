@@ -225,25 +225,30 @@ def _partial(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
         + [pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["key", "size", "from", "to"])
 
 
-def cut_out(text: bytes, starts: np.ndarray | None, length: int) -> tuple[bytes, int]:
+def cut_out(text: bytes, starts: np.ndarray | None, length: int, whole_characters: bool = False) -> tuple[bytes, int]:
     """``text`` without the strings of ``length`` bytes at ``starts`` (pairs of first and last), and the number
-    of gaps that leaves."""
+    of gaps that leaves. With ``whole_characters``, UTF-8 characters that lose a byte go whole."""
     if starts is None or not len(starts):
         return text, 0
     edges = np.zeros(len(text) + 1, np.int32)
     np.add.at(edges, starts[::2], 1)
     np.add.at(edges, starts[1::2] + length, -1)
-    gone = np.cumsum(edges[:-1]) > 0
+    gone, data = np.cumsum(edges[:-1]) > 0, np.frombuffer(text, np.uint8)
+    if whole_characters:
+        first = np.flatnonzero(data & 0xC0 != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), spans
+    return data[~gone].tobytes(), spans
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", crowd: int = CROWD,
+                   whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes of each text that are left) and ``n_spans`` (stretches removed).
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else in the corpus, the same
     text included. Strings are judged on the input, never cross texts, and may overlap. So all copies of a
-    passage go, not all but one.
+    passage go, not all but one. With ``whole_characters``, so do the other bytes of characters that lose some,
+    and ``kept`` is valid text.
 
     Null texts are empty ones. Rows with equal texts lose them whole if they are long enough. Columns called
     ``kept`` and ``n_spans`` are replaced, all others and all rows are kept.
@@ -258,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", c
 
     @F.pandas_udf("kept binary, n_spans int")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_out((t or "").encode(), s, length) for t, s in zip(texts, starts, strict=True)],
+        return pd.DataFrame([cut_out((t or "").encode(), s, length, whole_characters) for t, s in zip(texts, starts, strict=True)],
                             columns=["kept", "n_spans"])
 
     joined = docs.join(starts, (key == F.col("repeat key")) & (size == F.col("repeat size")), "left")

@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters of which only some bytes were cut go whole.
     """
-    done = remove_repeats(docs, length=200).withColumn("text", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    done = remove_repeats(docs, length=200, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return done.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

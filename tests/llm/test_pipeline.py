@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import cut_repeated_passages, keep_known_languages
 
 
 def test_documents_of_uncertain_language_stay(spark):
@@ -16,3 +16,14 @@ def test_documents_of_uncertain_language_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id >= 1000").collect()) == [1000, 1001]
     assert kept.count() == 162
+
+
+def test_cuts_take_whole_characters_and_no_others(spark):
+    rng = random.Random(7)
+    passage = "".join(rng.choices("abcdefgh ", k=250))
+    # Made-up texts. The letters beside the passage share a byte with their counterparts, so the repeat begins and
+    # ends inside them; the replacement characters stand in the texts themselves.
+    texts = ["x\u00e9" + passage + "\u00e81", "y\u00a9" + passage + "\u00ea2\ufffd", "a\ufffdb", "short"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: ("x1", 2), 1: ("y2\ufffd", 3), 2: ("a\ufffdb", 3), 3: ("short", 5)}
