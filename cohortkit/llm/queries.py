@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.bytepairs import decode_ids, encode_texts
 from cohortkit.llm.language import identify_languages, train_language_model
 from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.neighbours import nearest_neighbours
@@ -33,6 +34,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_ranks() -> str:
+    """The ranks of the vocabulary for many languages in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of their ids and of the bytes they stand for."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    coded = decode_ids(encode_texts(docs, default_ranks()).drop("text"), default_ranks())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     pieces = pack(table(spark, root, "documents"), default_tokenizer())
