@@ -19,7 +19,8 @@ def history(subs: DataFrame) -> DataFrame:
 
 
 def history_order() -> Window:
-    return Window.partitionBy("customer_id").orderBy(F.asc("start_date"), F.asc_nulls_last("plan_id"))
+    """By date, then plan id; an entry without a plan id comes first on its day."""
+    return Window.partitionBy("customer_id").orderBy(F.asc("start_date"), F.asc_nulls_first("plan_id"))
 
 
 def with_next(entries: DataFrame) -> DataFrame:

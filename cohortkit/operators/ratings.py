@@ -105,6 +105,19 @@ def supported_user_years(sales: DataFrame, reviews: DataFrame, more_than: int =
     return board.select("year", F.col("avg_score").alias("avg_user_score"), "num_games")
 
 
+def yearly_market_report(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Titles, units shipped and mean scores of every release year, years without reviews included.
+
+    Every sales row counts once in the units; scores are means over sales-review pairs, as on the yearly boards.
+    """
+    totals = sales.groupBy("year").agg(F.count_distinct("game").cast("long").alias("titles"),
+                                       F.sum("games_sold").cast("decimal(15,2)").alias("games_sold"))
+    scores = year_scores(sales, reviews).withColumnRenamed("year", "_year")
+    return totals.join(scores, F.col("year").eqNullSafe(F.col("_year")), "left").select(
+        "year", "titles", "games_sold", mean_half_up("critic_cents", "critic_n").alias("avg_critic_score"),
+        mean_half_up("user_cents", "user_n").alias("avg_user_score"))
+
+
 def year_boards(per_year: DataFrame, more_than: int = 4, k: int = 10) -> dict[str, DataFrame]:
     """The three yearly boards cut from one per-year aggregate (:func:`year_scores`), each with
     columns year, num_games (NULL on the all-years board) and avg_score."""

@@ -1,8 +1,7 @@
 """Subscription lifecycle operators over the plan-change log and the plan list.
 
 ``subs`` has customer_id, plan_id, start_date (and logged_at); ``plans`` has plan_id, plan_name,
-price. The plan list is a fixed catalogue and is broadcast behind a row-count check. Per-customer
-work runs on the compact histories of ``cohortkit.operators.history``; reports over pairs of one
+price. Per-customer work runs on the compact histories of ``cohortkit.operators.history``; reports over pairs of one
 customer's events use running counts instead of self-joins, and month-end reports add +1/-1 at the
 month ends where a plan interval starts and stops covering, then take a running sum over months.
 """
@@ -11,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import in_year, on_or_after_year
 from cohortkit.functions.numeric import (
-    ratio_half_up, truncated_percent, whole_ratio_half_up)
+    mean_half_up, ratio_half_up, truncated_percent, whole_ratio_half_up)
 from cohortkit.operators import history as hist
 
 TRIAL, BASIC, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
@@ -292,8 +291,7 @@ def journey_paths(subs: DataFrame) -> DataFrame:
     bounded by the calendar and the plan list.
     """
     entries = hist.history(subs)
-    last_if_null = F.coalesce(F.col("plan_id"), F.lit(2**31 - 1))
-    ordered = F.array_sort(F.collect_list(F.struct("start_date", last_if_null.alias("_k"), "plan_id")))
+    ordered = F.array_sort(F.collect_list(F.struct("start_date", "plan_id")))
     return (entries.groupBy("customer_id")
             .agg(ordered.alias("_p"), F.min("start_date").alias("first_date"),
                  F.max("start_date").alias("last_date"), F.count("*").alias("events"))
@@ -397,53 +395,75 @@ ANNUAL_PLANS = (PRO_ANNUAL,)
 DEFERRED_CHANGES = ((PRO_MONTHLY, PRO_ANNUAL),)
 
 
+def plan_terms(subs: DataFrame) -> DataFrame:
+    """One row per stretch of one plan: customer_id, plan_id, start_date, and the plan before and after it.
+
+    A customer's plan on a day is that of :func:`history.day_states`. An entry that names the plan already
+    running starts nothing new: the plan goes on, and so do its due dates.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    before = F.lag(F.struct("plan_id")).over(w)
+    changed = before.isNull() | ~F.col("plan_id").eqNullSafe(before["plan_id"])
+    changes = hist.day_states(subs).withColumn("_changed", changed).where("_changed").drop("_changed")
+    return changes.withColumns({
+        "next_date": F.lead("start_date").over(w), "next_plan": F.lead("plan_id").over(w),
+        "prev_plan": F.lag("plan_id").over(w), "prev_start": F.lag("start_date").over(w)})
+
+
+def _due_by(first: Column, step: Column, day: Column) -> Column:
+    """The first of the dates ``first``, ``step`` months later, twice that and so on that isn't before ``day``.
+
+    months_between is fractional around short months, so the neighbouring dates are tested too.
+    """
+    periods = F.floor(F.months_between(day, first) / step).cast("int")
+    dates = [F.add_months(first, (periods + j) * step) for j in (0, 1, 2)]
+    due = F.when(dates[0] >= day, dates[0]).when(dates[1] >= day, dates[1]).otherwise(dates[2])
+    return F.when(first >= day, first).otherwise(due)
+
+
+def _with_billing(terms: DataFrame, monthly: Sequence[int], annual: Sequence[int],
+                  deferred: Sequence[tuple[int, int]]) -> DataFrame:
+    """Adds ``paid_until``, when the month paid for the plan before ends (NULL unless that is monthly),
+    ``deferred``, ``first_bill`` and ``step``, the months from one due date to the next."""
+    paid_until = F.when(F.col("prev_plan").isin(*monthly), _due_by(F.col("prev_start"), F.lit(1), F.col("start_date")))
+    is_deferred = F.lit(False)
+    for a, b in deferred:
+        is_deferred = is_deferred | ((F.col("prev_plan") == a) & (F.col("plan_id") == b))
+    return (terms.withColumn("paid_until", paid_until)
+            .withColumn("deferred", F.coalesce(is_deferred & F.col("paid_until").isNotNull(), F.lit(False)))
+            .withColumn("first_bill", F.when(F.col("deferred"), F.col("paid_until")).otherwise(F.col("start_date")))
+            .withColumn("step", F.when(F.col("plan_id").isin(*annual), F.lit(12)).otherwise(F.lit(1))))
+
+
 def payment_schedule(subs: DataFrame, plans: DataFrame, until: str | None = None,
                      monthly: Sequence[int] = MONTHLY_PLANS, annual: Sequence[int] = ANNUAL_PLANS,
                      deferred: Sequence[tuple[int, int]] = DEFERRED_CHANGES) -> DataFrame:
     """Every payment implied by the plan log up to ``until`` (default: the last day of the log's
     last month): customer_id, plan_id, payment_date, amount.
 
-    Each customer's plan in force on a day is that of :func:`history.day_states` (highest plan id
-    on a day with several starts). A monthly plan bills on its start date and then on the same day
-    of each later month, an annual plan every twelve months, until the customer's next plan starts.
-    Trial, churn and unknown plans bill nothing. A change from a monthly plan to a pricier plan
-    starts billing at once, with the price of the month already paid deducted from its first
-    payment if that month isn't over (on the renewal day it is); a change listed in ``deferred`` starts billing when the paid month ends instead.
+    Each customer's plans are those of :func:`plan_terms`, so an entry that repeats the running plan isn't
+    billed again. A monthly plan bills on its start date and then on the same day of each later month, an
+    annual plan every twelve months, until the customer's next plan starts. Trial, churn and unknown plans
+    bill nothing. A change from a monthly plan to a pricier plan starts billing at once, with the price of the
+    month already paid deducted from its first payment if that month isn't over (on the renewal day it is);
+    a change listed in ``deferred`` starts billing when the paid month ends instead.
 
     Work is linear in the log and in the payments produced: the per-customer window runs on the
     log collapsed to one row per customer and day.
     """
     prices = _plans(plans).groupBy("plan_id").agg(F.max("price").alias("price"))
-    states = hist.day_states(subs).join(prices, "plan_id", "left")
     if until is None:
-        until = states.agg(F.last_day(F.max("start_date"))).scalar()
+        until = subs.where(F.col("customer_id").isNotNull()).agg(F.last_day(F.max("start_date"))).scalar()
     horizon = F.lit(until).cast("date")
-    w = Window.partitionBy("customer_id").orderBy("start_date")
-    states = (states.where(F.col("start_date") <= horizon)
-              .withColumn("prev_plan", F.lag("plan_id").over(w))
-              .withColumn("prev_start", F.lag("start_date").over(w))
-              .withColumn("prev_price", F.lag("price").over(w)))
-
-    # The end of the month that the previous monthly plan's last payment before this change paid.
-    # months_between is fractional around short months, so test the neighbouring whole months too.
-    whole = F.floor(F.months_between("start_date", "prev_start")).cast("int")
-    on = [F.add_months("prev_start", whole + j) for j in (2, 1, 0)]
-    paid_until = (F.when(on[1] < F.col("start_date"), on[0]).when(on[2] < F.col("start_date"), on[1])
-                  .otherwise(on[2]))
-    prev_monthly = F.col("prev_plan").isin(*monthly)
-    is_deferred = F.lit(False)
-    for a, b in deferred:
-        is_deferred = is_deferred | ((F.col("prev_plan") == a) & (F.col("plan_id") == b))
-    first_bill = F.when(prev_monthly & is_deferred, paid_until).otherwise(F.col("start_date"))
-    credit = F.when(prev_monthly & ~is_deferred & (F.col("price") > F.col("prev_price"))
-                    & (paid_until > F.col("start_date")),
-                    F.col("prev_price")).otherwise(F.lit(0))
-    step = F.when(F.col("plan_id").isin(*annual), F.lit(12)).otherwise(F.lit(1))
+    before = prices.select(F.col("plan_id").alias("prev_plan"), F.col("price").alias("prev_price"))
+    terms = (_with_billing(plan_terms(subs), monthly, annual, deferred).where(F.col("start_date") <= horizon)
+             .join(prices, "plan_id").join(before, "prev_plan", "left"))
+    credited = (~F.col("deferred") & (F.col("price") > F.col("prev_price")) & (F.col("paid_until") > F.col("start_date")))
+    credit = F.when(credited, F.col("prev_price")).otherwise(F.lit(0))
     stop = F.least(F.coalesce(F.date_sub("next_date", 1), horizon), horizon)
 
-    billable = (states.where(F.col("plan_id").isin(*monthly, *annual) & F.col("price").isNotNull())
-                .select("customer_id", "plan_id", "price", first_bill.alias("first_bill"),
-                        credit.alias("credit"), step.alias("step"), stop.alias("stop"))
+    billable = (terms.where(F.col("plan_id").isin(*monthly, *annual) & F.col("price").isNotNull())
+                .select("customer_id", "plan_id", "price", "first_bill", credit.alias("credit"), "step", stop.alias("stop"))
                 .where(F.col("first_bill") <= F.col("stop")))
     count = (F.floor(F.months_between("stop", "first_bill") / F.col("step"))).cast("int")
     bills = (billable.withColumn("k", F.explode(F.sequence(F.lit(0), count + 1)))
@@ -453,6 +473,56 @@ def payment_schedule(subs: DataFrame, plans: DataFrame, until: str | None = None
     return bills.select("customer_id", "plan_id", "payment_date", amount.cast("decimal(10,2)").alias("amount"))
 
 
+def access_periods(subs: DataFrame, trial: int = TRIAL, trial_days: int = 7, churn: int = CHURN,
+                   monthly: Sequence[int] = MONTHLY_PLANS, annual: Sequence[int] = ANNUAL_PLANS,
+                   deferred: Sequence[tuple[int, int]] = DEFERRED_CHANGES) -> DataFrame:
+    """Stretches of unbroken access per customer: customer_id, access_from and access_until, the first day
+    without access (NULL while the customer has it).
+
+    A plan gives access until the next one starts. After cancelling, access goes on until the plan would have
+    been billed again, under the rules of :func:`payment_schedule`, and after a cancelled trial for the rest of
+    its ``trial_days``. Who returns before that has one unbroken stretch: a stretch begins where a
+    plan starts after the latest end so far. Unknown plans give no access and end none.
+    """
+    forever = F.lit("9999-12-31").cast("date")
+    terms = _with_billing(plan_terms(subs), monthly, annual, deferred)
+    left = F.when(F.col("plan_id") == trial, F.greatest(F.date_add("start_date", trial_days), F.col("next_date"))) \
+        .otherwise(_due_by(F.col("first_bill"), F.col("step"), F.col("next_date")))
+    given = (trial, *monthly, *annual)
+    until = (F.when(F.col("next_plan") == churn, left).when(F.col("next_plan").isin(*given), F.col("next_date"))
+             .otherwise(forever))
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    ended = F.max("until").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (terms.where(F.col("plan_id").isin(*given)).select("customer_id", "start_date", until.alias("until"))
+                 .withColumn("begins", F.coalesce(F.col("start_date") > ended, F.lit(True)).cast("int"))
+                 .withColumn("stretch", F.sum("begins").over(w)))
+    return (stretches.groupBy("customer_id", "stretch")
+            .agg(F.min("start_date").alias("access_from"), F.max("until").alias("until"))
+            .select("customer_id", "access_from", F.nullif("until", forever).alias("access_until")))
+
+
+def cohort_revenue(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """What each monthly cohort of new customers paid in each later month, and in all so far per customer.
+
+    Cohorts are those of :func:`cohort_retention` and payments those of :func:`payment_schedule`; months
+    without payments are listed with 0.
+    """
+    firsts = (subs.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()).groupBy("customer_id")
+              .agg(F.trunc(F.min("start_date"), "month").alias("cohort_month")))
+    last = subs.where(F.col("customer_id").isNotNull()).agg(F.trunc(F.max("start_date"), "month")).scalar()
+    months = F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))
+    grid = (firsts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+            .select("cohort_month", "cohort_size", F.posexplode(months).alias("months_since", "month")))
+    paid = (monthly_revenue(subs, plans).join(firsts, "customer_id").groupBy("cohort_month", "month")
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("paid")))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    cents = (F.sum("revenue").over(so_far) * 100).cast("long")
+    return (grid.join(paid, ["cohort_month", "month"], "left")
+            .withColumn("revenue", F.coalesce("paid", F.lit(0)).cast("decimal(20,2)"))
+            .select("cohort_month", "months_since", F.col("cohort_size").cast("long"), "revenue",
+                    mean_half_up(cents, "cohort_size", 2, 20).alias("value_per_customer")))
+
+
 def monthly_revenue(subs: DataFrame, plans: DataFrame, until: str | None = None) -> DataFrame:
     """Payments and amount billed per customer and calendar month (month given by its first day)."""
     return (payment_schedule(subs, plans, until)

@@ -82,6 +82,17 @@ REPORTS = {
     "monthly_revenue": subscriptions.monthly_revenue,
     "payment_schedule": subscriptions.payment_schedule,
     "plan_revenue_by_month": subscriptions.plan_revenue_by_month,
+    "access_periods": subscriptions.access_periods,
+    "cohort_revenue": subscriptions.cohort_revenue,
+    "dishes_bought_together": loyalty.dishes_bought_together,
+    "loyalty_effect": loyalty.loyalty_effect,
+    "revenue_breakdown": loyalty.revenue_breakdown,
+    "rolling_active_customers": loyalty.rolling_active_customers,
+    "customers_per_period": loyalty.customers_per_period,
+    "yearly_market_report": ratings.yearly_market_report,
+    "link_review_titles": ratings.link_review_titles,
+    "stream_plan_transitions": streams.stream_plan_transitions,
+    "stream_diner_visits": streams.stream_diner_visits,
 }
 
 

@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.operators import dining
 from cohortkit.operators import loyalty as ops
 from cohortkit.sources import catalog
 from cohortkit.sources.tables import read_table, read_table_checked
@@ -137,3 +138,28 @@ def member_registry(spark: SparkSession, root: str, namespace: str = DINER_NAMES
     catalog.ensure_namespace(spark, namespace, location)
     registry = registry or f"member_registry_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
     return ops.merge_members(spark, read_table(spark, root, "memberships"), f"{namespace}.{registry}", batch or root)
+
+
+def dishes_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return dining.dishes_bought_together(_purchases(spark, root), _dishes(spark, root))
+
+
+def loyalty_effect(spark: SparkSession, root: str) -> DataFrame:
+    return dining.loyalty_effect(_members(spark, root), _purchases(spark, root), _dishes(spark, root))
+
+
+def revenue_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return dining.revenue_breakdown(_purchases(spark, root), _dishes(spark, root), _members(spark, root))
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return dining.rolling_active_customers(_purchases(spark, root), days=30)
+
+
+def customers_per_period(spark: SparkSession, root: str, namespace: str = DINER_NAMESPACE,
+                         location: str | None = None) -> DataFrame:
+    """Write one sketch of each day's customers to ``<namespace>.daily_customers`` and estimate from that table
+    alone how many different customers every span of months had."""
+    catalog.ensure_namespace(spark, namespace, location)
+    sketches = catalog.materialize(dining.daily_customer_sketches(_purchases(spark, root)), f"{namespace}.daily_customers")
+    return dining.customers_per_period(sketches)

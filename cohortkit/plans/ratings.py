@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import ratings as ops
+from cohortkit.operators.titles import link_titles
 from cohortkit.sources import catalog
 from cohortkit.sources.files import read_csv
 from cohortkit.sources.tables import SCHEMAS, read_table, read_table_checked, schema_of
@@ -55,6 +56,14 @@ def game_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return ops.game_constraint_violations(_sales(spark, root), _reviews(spark, root))
 
 
+def yearly_market_report(spark: SparkSession, root: str) -> DataFrame:
+    return ops.yearly_market_report(_sales(spark, root), _reviews(spark, root))
+
+
+def link_review_titles(spark: SparkSession, root: str) -> DataFrame:
+    return link_titles(_sales(spark, root), _reviews(spark, root))
+
+
 def profile_game_sales(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics for every column of the game sales table."""
     return ops.profile(_sales(spark, root))

@@ -4,7 +4,7 @@ WITH h AS (
   WHERE customer_id IS NOT NULL AND start_date IS NOT NULL
 ), n AS (
   SELECT *, LEAD(plan_id) OVER w AS next_plan, LEAD(start_date) OVER w AS next_date
-  FROM h WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id NULLS LAST)
+  FROM h WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id NULLS FIRST)
 )
 SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
 FROM n

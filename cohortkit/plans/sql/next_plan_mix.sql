@@ -6,7 +6,7 @@ WITH h AS (
   SELECT *,
     LEAD(plan_id) OVER w AS next_plan,
     LEAD(1) OVER w AS has_next
-  FROM h WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id NULLS LAST)
+  FROM h WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id NULLS FIRST)
 ), m AS (
   SELECT p.plan_name, COUNT(*) AS customers
   FROM n JOIN plans p ON p.plan_id = n.next_plan

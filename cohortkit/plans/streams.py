@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.session import run_folder
 from cohortkit.sources.tables import read_table
-from cohortkit.streaming import jobs
+from cohortkit.streaming import histories, jobs
 from cohortkit.streaming.sources import read_stream
 
 
@@ -74,3 +74,20 @@ def stream_subscription_status(spark: SparkSession, root: str, state_dir: str |
     log = read_stream(spark, root, "subscriptions", max_files_per_trigger=max_files_per_trigger)
     _wait(jobs.start_subscription_status(log, state_dir, compact_every=compact_every))
     return jobs.subscription_status_table(spark, state_dir)
+
+
+def stream_plan_transitions(spark: SparkSession, root: str, state_dir: str | None = None, compact_every: int = 50,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counts of direct plan-to-plan moves, kept by a stream over the plan-change log and corrected by late rows."""
+    state_dir = state_dir or run_folder(spark, "plan_transitions_stream")
+    log = read_stream(spark, root, "subscriptions", max_files_per_trigger=max_files_per_trigger)
+    _wait(histories.start_plan_transitions(log, state_dir, compact_every=compact_every))
+    return histories.plan_transitions_table(spark, state_dir)
+
+
+def stream_diner_visits(spark: SparkSession, root: str, state_dir: str | None = None, compact_every: int = 50,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each customer's visits to the diner, kept by a stream over the till files and corrected by late rows."""
+    state_dir = state_dir or run_folder(spark, "diner_visits_stream")
+    _wait(histories.start_diner_visits(_till(spark, root, max_files_per_trigger), state_dir, compact_every=compact_every))
+    return histories.diner_visits_table(spark, state_dir)

@@ -163,3 +163,11 @@ def payment_schedule(spark: SparkSession, root: str) -> DataFrame:
 def plan_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Payments and amount billed per month and plan, over the whole log."""
     return ops.plan_revenue_by_month(_subs(spark, root), _plans(spark, root))
+
+
+def access_periods(spark: SparkSession, root: str) -> DataFrame:
+    return ops.access_periods(_subs(spark, root))
+
+
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return ops.cohort_revenue(_subs(spark, root), _plans(spark, root))

@@ -28,7 +28,7 @@ STATUS_SCHEMA = "customer_id long, plan_id int, start_date date"
 COMPACT_EVERY = 50
 
 
-def _start(writer, state_dir: str, trigger: dict | None) -> StreamingQuery:
+def start(writer, state_dir: str, trigger: dict | None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``<state_dir>/checkpoint``."""
     return (writer.option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -52,7 +52,7 @@ def start_purchase_ledger(purchases: DataFrame, memberships: DataFrame, dishes:
     ledger = loyalty.purchase_ledger(purchases, memberships, dishes)
     writer = (ledger.writeStream.format("parquet").outputMode("append")
               .option("path", f"{state_dir}/ledger"))
-    return _start(writer, state_dir, trigger)
+    return start(writer, state_dir, trigger)
 
 
 def purchase_ledger_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def start_daily_revenue(purchases: DataFrame, dishes: DataFrame, state_dir: str,
     totals = (pairs.groupBy("order_date")
               .agg(F.count("*").cast("long").alias("items"), F.sum("price").cast("long").alias("revenue")))
     totals_log, customers_log = _day_totals(state_dir), _new_customers(state_dir)
-    q_totals = _start(totals.writeStream.outputMode("update")
+    q_totals = start(totals.writeStream.outputMode("update")
                       .foreachBatch(lambda b, i: totals_log.append_and_compact(b, i, compact_every)),
                       f"{state_dir}/totals", trigger)
 
@@ -98,7 +98,7 @@ def start_daily_revenue(purchases: DataFrame, dishes: DataFrame, state_dir: str,
 
     new_pairs = (pairs.where(F.col("customer_id").isNotNull()).select("order_date", "customer_id")
                  .dropDuplicates(["order_date", "customer_id"]))
-    q_customers = _start(new_pairs.writeStream.outputMode("append").foreachBatch(add_new_pairs),
+    q_customers = start(new_pairs.writeStream.outputMode("append").foreachBatch(add_new_pairs),
                          f"{state_dir}/customers", trigger)
     return [q_totals, q_customers]
 
@@ -124,7 +124,7 @@ def start_loyalty_points(purchases: DataFrame, dishes: DataFrame, state_dir: str
     log = _points(state_dir)
     writer = (points.writeStream.outputMode("update")
               .foreachBatch(lambda b, i: log.append_and_compact(b, i, compact_every)))
-    return _start(writer, state_dir, trigger)
+    return start(writer, state_dir, trigger)
 
 
 def loyalty_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def start_subscription_status(subscriptions: DataFrame, state_dir: str,
     log = _status(state_dir)
     writer = (latest.writeStream.outputMode("update")
               .foreachBatch(lambda b, i: log.append_and_compact(b, i, compact_every)))
-    return _start(writer, state_dir, trigger)
+    return start(writer, state_dir, trigger)
 
 
 def subscription_status_table(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -35,3 +35,21 @@ def test_customers_per_plan_within_five_percent(spark, data_root, dataset):
     assert set(got) == set(exact)
     for plan, count in exact.items():
         assert abs(got[plan] - count) <= 0.05 * count
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01", "sf0.1"])
+def test_customers_per_period_stay_within_the_error(spark, data_root, dataset):
+    from cohortkit.operators.dining import customers_between
+
+    root = os.path.join(data_root, dataset)
+    con = duck_for(root)
+    want = {(a, b): n for a, b, n in con.execute("""
+        WITH v AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::date AS m FROM diner_purchases
+                   WHERE customer_id IS NOT NULL AND order_date IS NOT NULL), months AS (SELECT DISTINCT m FROM v)
+        SELECT a.m, b.m, count(DISTINCT customer_id) FROM months a JOIN months b ON a.m <= b.m JOIN v ON v.m BETWEEN a.m AND b.m
+        GROUP BY 1, 2""").fetchall()}
+    found = loyalty.customers_per_period(spark, root).collect()
+    assert len(found) == len(want) and all(abs(r.customers / want[r.from_month, r.to_month] - 1) < 0.03 for r in found)
+    exact = con.execute("SELECT count(DISTINCT customer_id) FROM diner_purchases WHERE order_date BETWEEN '2021-02-10' AND '2021-04-09'").fetchone()[0]
+    about = customers_between(spark.table("diner.daily_customers"), "2021-02-10", "2021-04-09").first()[0]
+    assert abs(about / exact - 1) < 0.03

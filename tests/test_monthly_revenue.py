@@ -35,6 +35,8 @@ def brute_schedule(log, prices):
     out = []
     for c, per in days.items():
         states = sorted(per.items())
+        # An entry of the plan already running starts nothing new.
+        states = [s for i, s in enumerate(states) if i == 0 or s[1] != states[i - 1][1]]
         for i, (start, plan) in enumerate(states):
             price = prices.get(plan)
             if plan not in MONTHLY | ANNUAL or price is None:

@@ -60,7 +60,7 @@ def _expected_inputs(folder: str, till, log):
 
 
 @pytest.mark.parametrize("name", ["stream_purchase_ledger", "stream_daily_revenue", "stream_loyalty_points",
-                                  "stream_subscription_status"])
+                                  "stream_subscription_status", "stream_plan_transitions", "stream_diner_visits"])
 def test_stream_resumes_without_loss_or_repeats(spark, landing, name):
     base, till, log = landing
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -99,7 +99,8 @@ def test_changelog_replays_and_snapshots(spark):
     assert got == sorted([("a", 9), (None, 5), ("b", 7), ("c", 3)], key=str)
 
 
-@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_loyalty_points", "stream_subscription_status"])
+@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_loyalty_points", "stream_subscription_status",
+                                  "stream_plan_transitions", "stream_diner_visits"])
 def test_stream_survives_a_failure_after_writing(spark, landing, name, monkeypatch):
     from cohortkit.streaming.changelog import KeyedChangelog
 
@@ -139,3 +140,37 @@ def test_tables_stored_as_folders_are_read(spark, data_root):
     assert_same_rows(rows_of_spark(streams.stream_loyalty_points(spark, folder)), want)
     with pytest.raises(Exception):
         streams.stream_subscription_status(spark, folder)
+
+
+def test_late_rows_correct_closed_visits(spark):
+    """Made-up till rows: the last file brings a row that joins two closed visits and one that opens another."""
+    import datetime as dt
+
+    from cohortkit.sources.tables import SCHEMAS
+    from cohortkit.streaming.histories import late_visit_parts
+
+    folder, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def bring(name: str, times: list[str]) -> None:
+        at = [dt.datetime.fromisoformat(f"2021-03-01T{t}+00:00") for t in times]
+        df = spark.createDataFrame([("C1", t.date(), 1, t, t) for t in at], SCHEMAS["diner_purchases"]).coalesce(1)
+        df.write.parquet(f"{folder}/diner_purchases-{name}.parquet")
+
+    def visits():
+        df = streams.stream_diner_visits(spark, folder, state_dir=state, max_files_per_trigger=1).orderBy("visit_start")
+        return [(f"{r.visit_start:%H:%M}", f"{r.visit_end:%H:%M}", r["items"]) for r in df.collect()]
+
+    bring("0", ["10:00", "10:00", "11:40", "20:00"])
+    assert visits() == [("10:00", "10:00", 2), ("11:40", "11:40", 1), ("20:00", "20:00", 1)]
+    assert late_visit_parts(spark, state).count() == 0
+    bring("1", ["10:50", "14:00", "21:00"])
+    assert visits() == [("10:00", "11:40", 4), ("14:00", "14:00", 1), ("20:00", "21:00", 2)]
+    assert sorted(f"{r.visit_start:%H:%M}" for r in late_visit_parts(spark, state).collect()) == ["10:50", "14:00"]
+
+
+def test_a_late_plan_splits_a_move():
+    from cohortkit.streaming.histories import moves_of
+
+    assert moves_of({(1, 0), (9, 4)}) == {(0, 4): 1}
+    assert moves_of({(1, 0), (5, 2), (9, 4)}) == {(0, 2): 1, (2, 4): 1}
+    assert moves_of({(1, 0), (1, None)}) == {(None, 0): 1} and not moves_of(set())
