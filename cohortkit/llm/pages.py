@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,8 +25,12 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 BARRIERS = set("article aside body div dl footer form header main nav ol section table td th ul".split())
 # Tags that name a part of a page, and those that hold lists of links.
-TELLING = set("#page html body article main nav aside header footer form button label dialog address menu".split())
+TELLING = set("article main nav aside header footer form button label dialog address menu".split())
 BOXES = set("div section ul ol".split())
+# What an article may lie in, with or without a telling name.
+HOLDERS = set("#page article body center div main section td".split())
+# Parts with other text than the article's.
+APART = set("nav aside header footer form button label dialog address menu".split())
 # What the names in an element's class, id and role say about it.
 HINTS = {
     "content": "article body content entry main post story text prose",
@@ -37,10 +42,13 @@ HINTS = {
     "frame": "footer header masthead copyright legal logo site",
     "form": "form login newsletter search signup subscribe subscription",
 }
+OWN_HINT = "content"
 HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
 # Training pages say in this attribute which elements are main text.
 MARK = "data-cohortkit-main"
-KINDS = 2  # inline and block children follow their parents differently strongly
+# Elements nested deeper than this become neighbours, as in browsers; it bounds the work for each stray tag.
+DEEPEST = 256
+KINDS = 3  # inline elements, others, and those right in the core follow their parents differently strongly
 
 
 @dataclass
@@ -58,6 +66,7 @@ class _Builder(HTMLParser):
     def __init__(self, marked: bool) -> None:
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.silent, self.marked = Page(), [0], 0, marked
+        self.opened: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in HEADED:
@@ -68,6 +77,8 @@ class _Builder(HTMLParser):
                 self._end_implied(tag)
         if tag in VOID:
             return
+        if len(self.open) >= DEEPEST:
+            self._close(len(self.open) - 1)
         page, values = self.page, dict(attrs)
         names = re.findall(r"[a-z]+", " ".join(values.get(a) or "" for a in ("class", "id", "role")).lower())
         page.parents.append(self.open[-1])
@@ -75,6 +86,7 @@ class _Builder(HTMLParser):
         page.hints.append({HINT_OF[n] for n in names if n in HINT_OF} | ({"notice"} if "hidden" in values else set()))
         page.marks.append(int(self.marked and values.get(MARK) or page.marks[self.open[-1]]))
         self.open.append(len(page.tags) - 1)
+        self.opened[tag] += 1
         self.silent += tag in SILENT
 
     def _end_head(self) -> None:
@@ -91,13 +103,15 @@ class _Builder(HTMLParser):
                 return
 
     def _close(self, depth: int) -> None:
-        self.silent -= sum(self.page.tags[i] in SILENT for i in self.open[depth:])
+        gone = [self.page.tags[i] for i in self.open[depth:]]
+        self.opened.subtract(gone)
+        self.silent -= sum(tag in SILENT for tag in gone)
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.page.pieces.append((-1, " "))
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1 if self.opened[tag] else 0, 0, -1):
             name = self.page.tags[self.open[depth]]
             if name == tag:
                 return self._close(depth)
@@ -111,6 +125,11 @@ class _Builder(HTMLParser):
         if not self.silent:
             self.page.pieces.append((self.open[-1], data))
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip a comment; one without an end runs to the end of the page."""
+        end = re.compile("--!?>").search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...`` up to the next ``>``. Only drawings and formulas have sections of literal text."""
         if self.rawdata.startswith("<![CDATA[", i) and any(self.page.tags[o] in ("svg", "math") for o in self.open):
@@ -127,30 +146,45 @@ def read_page(html: str | None, marked: bool = False) -> Page:
     """
     builder = _Builder(marked)
     # Numbers of eight digits are no characters either, and Python refuses to read very long ones.
-    builder.feed(re.sub("&#([0-9]{9,})", lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html or ""))
+    html = re.sub("&#([0-9]{9,})", lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html or "")
+    # A last tag that never ends is no text, and the parser would try again at each of its signs.
+    unfinished = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
+    builder.feed(html[:unfinished.start()] if unfinished else html)
     builder.close()
     return builder.page
 
 
 def features(page: Page) -> list[list[str]]:
     """What the model sees of each element: its tag if that names a part of a page, the hints in its names,
-    and for lists and boxes whether links make up most of a text.
+    for lists and boxes whether links make up most of a text, and whether it is the page's core: the innermost box
+    with over half of the text that is neither linked nor in a part named otherwise.
 
     Paragraphs, plain boxes and inline elements say nothing by themselves and follow their parents;
     otherwise the sheer number of them would outweigh the element that holds them.
     """
     size, linked = [0] * len(page.tags), [0] * len(page.tags)
+    apart = [False] * len(page.tags)
+    for i in range(1, len(page.tags)):
+        apart[i] = apart[page.parents[i]] or page.tags[i] == "a" or page.tags[i] in APART or bool(page.hints[i] - {OWN_HINT})
+    plain = [0] * len(page.tags)
     for node, text in page.pieces:
         if node >= 0:
             size[node] += len(text)
+            plain[node] += 0 if apart[node] else len(text.strip())
     for i in range(len(page.tags) - 1, 0, -1):
         if page.tags[i] == "a":
             linked[i] = size[i]
-        size[page.parents[i]] += size[i]
-        linked[page.parents[i]] += linked[i]
+        for sums in (size, linked, plain):
+            sums[page.parents[i]] += sums[i]
+    core = max((i for i, n in enumerate(plain) if 2 * n > plain[0] and page.tags[i] in HOLDERS), default=-1)
     return [[*([f"tag {t}"] if t in TELLING else []), *(f"hint {h}" for h in sorted(hints)),
-             *(["links"] if t in BOXES and 2 * k > s else [])]
-            for t, hints, s, k in zip(page.tags, page.hints, size, linked, strict=True)]
+             *(["links"] if t in BOXES and 2 * k > s else []), *(["core"] if i == core else [])]
+            for i, (t, hints, s, k) in enumerate(zip(page.tags, page.hints, size, linked, strict=True))]
+
+
+def kinds(page: Page, seen: list[list[str]]) -> list[int]:
+    """Which pair potentials tie each element to its parent."""
+    return [0 if tag in INLINE else 2 if "core" in seen[parent] else 1 for tag, parent in zip(page.tags, page.parents, strict=True)]
 
 
 @dataclass
@@ -167,12 +201,12 @@ class PageModel:
         """
         seen = seen or features(page)
         own = [math.exp(min(30.0, max(-30.0, sum(self.unary.get(f, 0.0) for f in fs)))) for fs in seen]
-        pair = np.exp(self.pair).tolist()
+        pair, kind = np.exp(self.pair).tolist(), kinds(page, seen)
         n = len(own)
         below = [(1.0, w) for w in own]
         up: list[tuple[float, float]] = [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
-            table, (a, b) = pair[page.tags[i] not in INLINE], below[i]
+            table, (a, b) = pair[kind[i]], below[i]
             m0, m1 = table[0][0] * a + table[0][1] * b, table[1][0] * a + table[1][1] * b
             total = m0 + m1
             up[i] = (m0 / total, m1 / total)
@@ -182,8 +216,7 @@ class PageModel:
         belief = [0.0] * n
         belief[0] = below[0][1] / sum(below[0])
         for i in range(1, n):
-            kind, parent = int(page.tags[i] not in INLINE), belief[page.parents[i]]
-            table, (a, b), (u0, u1) = pair[kind], below[i], up[i]
+            parent, table, (a, b), (u0, u1) = belief[page.parents[i]], pair[kind[i]], below[i], up[i]
             # The parent's belief without this child's message, times what the pair and the child say.
             r0, r1 = (1 - parent) / max(u0, 1e-300), parent / max(u1, 1e-300)
             joint = (r0 * table[0][0] * a, r0 * table[0][1] * b, r1 * table[1][0] * a, r1 * table[1][1] * b)
@@ -197,7 +230,7 @@ class PageModel:
         return " ".join("".join([t for i, t in page.pieces if i < 0 or belief[i] > 0.5]).split())
 
 
-def fit_page_model(labelled: list[str], epochs: int = 15, rate: float = 0.3, shrink: float = 1e-2) -> PageModel:
+def fit_page_model(labelled: list[str], epochs: int = 15, rate: float = 0.3, shrink: float = 1e-3) -> PageModel:
     """Fit the potentials to pages whose elements carry ``data-cohortkit-main="1"`` or ``"0"``, inherited by what they
     hold.
 
@@ -207,9 +240,9 @@ def fit_page_model(labelled: list[str], epochs: int = 15, rate: float = 0.3, shr
     """
     pages = [(p, features(p)) for p in (read_page(html, marked=True) for html in labelled)]
     pairs = np.ones((KINDS, 2, 2))
-    for page, _ in pages:
-        for i in range(1, len(page.tags)):
-            pairs[int(page.tags[i] not in INLINE), page.marks[page.parents[i]], page.marks[i]] += 1
+    for page, seen in pages:
+        for i, kind in enumerate(kinds(page, seen)[1:], 1):
+            pairs[kind, page.marks[page.parents[i]], page.marks[i]] += 1
     model = PageModel({}, np.log(pairs / pairs.sum(2, keepdims=True)))
     for epoch in range(epochs):
         step = rate / (1 + epoch / 3)
@@ -266,17 +299,23 @@ def labelled_pages(count: int = 250, seed: int = 0) -> list[str]:
 
     pages = []
     for _ in range(count):
-        holder = draw.choice(["article", "article", "main", f"div {named('content', 'post', 'entry-content', 'article-body', 'main')}"])
+        telling = ["article", "article", "main", f"div {named('content', 'post', 'entry-content', 'article-body', 'main')}"]
+        holder = draw.choice([*telling, *telling, "div", "section", "td", f"div {named('container', 'row', 'page', 'box')}", ""])
         inside = many(prose()) + (clutter() if draw.random() < 0.4 else "") + (paragraph() if draw.random() < 0.3 else "")
-        main = f"<{holder} data-cohortkit-main=1>{inside}</{holder.split()[0]}>"
+        main = f"<{holder} data-cohortkit-main=1>{inside}</{holder.split()[0]}>" if holder else inside
+        if holder == "td":
+            main = f"<table><tr>{main}</tr></table>"
         before = "".join(clutter() for _ in range(draw.randint(0, 3)))
         after = "".join(clutter() for _ in range(draw.randint(0, 3)))
-        top = draw.choice(["", f"<header><a>{text(1, 3)}</a><p>{text(1, 9)}</p></header>", f'<div class="header">{text(1, 5)}</div>'])
-        end = draw.choice(["", f"<footer>{text(2, 25)}</footer>", f"<footer><p>{text(2, 20)}</p>{links(3)}</footer>",
-                           f'<div class="footer">{text(2, 20)}</div>'])
+        top = draw.choice(["", f"<header data-cohortkit-main=0><a>{text(1, 3)}</a><p>{text(1, 9)}</p></header>",
+                           f'<div data-cohortkit-main=0 class="header">{text(1, 5)}</div>'])
+        end = draw.choice(["", f"<footer data-cohortkit-main=0>{text(2, 25)}</footer>",
+                           f"<footer data-cohortkit-main=0><p>{text(2, 20)}</p>{links(3)}</footer>",
+                           f'<div data-cohortkit-main=0 class="footer">{text(2, 20)}</div>'])
         body = top + before + main + after + end
-        pages.append(f"<html><head><title>{text(1, 9)}</title></head><body>"
-                     + (f"<div id=wrapper>{body}</div>" if draw.random() < 0.3 else body) + "</body></html>")
+        mark = f"data-cohortkit-main={int(not holder)}"
+        body = f"<body><div id=wrapper {mark}>{body}</div>" if draw.random() < 0.3 else f"<body {mark}>{body}"
+        pages.append(f"<html><head><title>{text(1, 9)}</title></head>{body}</body></html>")
     return pages
 
 
