@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cohortkit.session import run_folder
 
 LEAF = 64
-# Distances are sums of rounded products; bounds are loosened by this much.
+# Distances are sums of rounded products; bounds are loosened by this much, and so are the cosines that matrix products give.
 SLACK = 1e-7
+ROUNDING = 1e-12
 
 
 class VantageTree:
@@ -27,7 +28,7 @@ class VantageTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.ids, self.vectors = ids[order], scaled(vectors[order])
         self.units = self.vectors / np.sqrt((self.vectors**2).sum(1))[:, None]
         self.nodes: dict[tuple[int, int], tuple[int, float, float, float, float]] = {}
         waiting = [(0, len(ids))]
@@ -45,28 +46,34 @@ class VantageTree:
             waiting += [(start + 1, middle), (middle, end)]
 
     def nearest(self, ids: np.ndarray, vectors: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Places and rounded cosines of each query's ``k`` nearest vectors, other than those with its own id.
+        """Places and cosines of each query's ``k`` nearest vectors, other than those with its own id.
 
         A part is passed over if the triangle inequality's bound on its distances, times ``factor``, exceeds
         the k-th best distance. One is exact; a larger factor skips more and may miss some. Missing places
         are -1.
+
+        Matrix products only tell who may be near enough; :func:`cosines` ranks those, and equal ones go by id.
         """
+        vectors = scaled(vectors)
         units = vectors / np.sqrt((vectors**2).sum(1))[:, None]
         best = np.full((len(ids), k), -np.inf)
         places = np.full((len(ids), k), -1)
 
-        def look(start: int, end: int, who: np.ndarray) -> np.ndarray:
-            cosines = np.round(units[who] @ self.units[start:end].T, 12)
-            cosines[self.ids[start:end] == ids[who][:, None]] = -np.inf
-            better = (cosines >= best[who, -1][:, None]).any(1)
-            some = who[better]
-            if len(some):
-                scores = np.concatenate([best[some], cosines[better]], axis=1)
-                at = np.concatenate([places[some], np.broadcast_to(np.arange(start, end), (len(some), end - start))], axis=1)
-                at = np.where(scores == -np.inf, -1, at)
-                first = np.lexsort((np.where(at < 0, np.iinfo(np.int64).max, self.ids[at]), -scores), axis=-1)[:, :k]
-                best[some], places[some] = np.take_along_axis(scores, first, 1), np.take_along_axis(at, first, 1)
-            return cosines
+        def look(start: int, end: int, who: np.ndarray) -> None:
+            near = units[who] @ self.units[start:end].T >= best[who, -1][:, None] - ROUNDING
+            near &= self.ids[start:end] != ids[who][:, None]
+            some = near.any(1)
+            query, place = np.nonzero(near[some])
+            some = who[some]
+            if not len(some):
+                return
+            found = np.full((len(some), end - start), -np.inf)
+            found[query, place] = cosines(vectors[some[query]], self.vectors[start + place])
+            scores = np.concatenate([best[some], found], axis=1)
+            at = np.concatenate([places[some], np.broadcast_to(np.arange(start, end), found.shape)], axis=1)
+            at = np.where(scores == -np.inf, -1, at)
+            first = np.lexsort((np.where(at < 0, np.iinfo(np.int64).max, self.ids[at]), -scores), axis=-1)[:, :k]
+            best[some], places[some] = np.take_along_axis(scores, first, 1), np.take_along_axis(at, first, 1)
 
         waiting = [(0, len(self.ids), np.arange(len(ids)), np.zeros(len(ids)))]
         while waiting:
@@ -85,6 +92,16 @@ class VantageTree:
         return places, best
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two that brings its largest component near one: no square is lost or too large."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1))[1][:, None])
+
+
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of scaled rows, in double precision."""
+    return (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+
+
 def distances(cosines: np.ndarray) -> np.ndarray:
     """Euclidean distances between unit vectors with these cosines; infinite for minus infinity."""
     return np.sqrt(np.maximum(0.0, 2 - 2 * cosines))
@@ -101,7 +118,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, facto
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the cosine in double precision.
     Rows with the query's own id are not its neighbours. Rows without an id, and vectors that are null, empty,
     zero or hold null or non-finite values, take no part; vectors are compared with those of equal length.
-    Repeated rows are neighbours each, but one query. Fewer than ``k`` are returned where there are fewer.
+    Repeated rows are neighbours each, but one query. Fewer than ``k`` are returned where there are fewer, and an
+    empty table gives no rows.
     """
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "neighbours")
     rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col).distinct()
@@ -131,10 +149,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, facto
                 if (r.part, r.length) != last:
                     last, tree = (r.part, r.length), VantageTree(*_arrays(r.ids, r.vectors, r.length))
                 ids, wanted = _arrays(r.query_ids, r.query_vectors, r.length)
-                places, _ = tree.nearest(ids, wanted, k, factor)
-                who, at = np.nonzero(places >= 0)[0], places[places >= 0]
-                a, b = wanted[who], tree.vectors[at]
-                score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+                places, scores = tree.nearest(ids, wanted, k, factor)
+                who, at, score = np.nonzero(places >= 0)[0], places[places >= 0], scores[places >= 0]
                 marks = np.array([zlib.crc32(v.tobytes()) for v in wanted], dtype=np.int64)
                 yield pd.DataFrame({"query_id": ids[who], "query": marks[who], "id": tree.ids[at], "score": score})
 

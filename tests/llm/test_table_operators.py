@@ -71,6 +71,26 @@ def test_neighbours_match_brute_force(spark):
     assert len(close) >= 0.9 * sum(map(len, got.values()))
 
 
+def test_close_copies_and_extreme_lengths(spark):
+    rng = np.random.default_rng(8)
+    copy, rows = rng.normal(size=16), []
+    for i in range(600):
+        # Thirty vectors that differ in the last few bits, and lengths whose squares are no doubles.
+        v = copy + rng.normal(size=16) * 1e-8 if i % 20 == 0 else rng.normal(size=16)
+        rows.append((i, (v * 10.0 ** rng.choice([-200, -170, 0, 160, 200])).tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got: dict[int, list[int]] = {}
+    for r in nearest_neighbours(df.where("vec_id % 10 = 0"), df, shard_rows=150).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    units = {i: np.array(v) / np.abs(v).max() for i, v in rows}
+    norms = {i: np.sqrt((u * u).sum()) for i, u in units.items()}
+    for q in range(0, 600, 10):
+        exact = sorted((-(units[q] * u).sum() / (norms[q] * norms[i]), i) for i, u in units.items() if i != q)
+        # Scores that differ by a few roundings may change places, others may not.
+        worst = -exact[4][0]
+        assert len(set(got[q])) == 5 and all((units[q] * units[i]).sum() / (norms[q] * norms[i]) >= worst - 1e-15 for i in got[q])
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(3, "a b c d e", "x"), (3, "a b c d e", "x"), (1, "a b c d e", "y"), (None, "q r s t u v", "z"), (7, None, "n"), (8, "", "m")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, simhash string")
