@@ -22,9 +22,14 @@ from cohortkit.session import run_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents for which no language can be named.
 
-    An uncertain answer is no reason to drop one: very short and mixed texts are often good.
+    An uncertain answer is no reason to drop one: very short and mixed texts are often good. The model learns from the
+    documents' own column ``lang``; where that names no language at all, nothing can be told and all of them stay.
+    Null and empty texts have no language; repeated rows are judged alike.
     """
-    found = identify_languages(docs, train_language_model(docs), name="predicted language", score="certainty")
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model, name="predicted language", score="certainty")
     return found.where(F.col("predicted language") != UNDETERMINED).select(*docs.columns)
 
 
