@@ -12,13 +12,15 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096, index_col: s
 
     Used after pre-aggregating identical rows into counts: the heavy work (joins, windows) runs on
     the compact form and only the final rows are multiplied out. Large counts are split into chunks
-    first, so no single generated array holds more than ``chunk`` elements. With ``index_col``, the
-    copies are numbered 1..count in that column.
+    first and dealt over all shuffle partitions, so no generated array holds more than ``chunk`` elements and a row
+    repeated very often is copied by many tasks. With ``index_col``, the copies are numbered 1..count in that column.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = F.col(count_col).cast("long")
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
     out = (df.where(n > 0)
            .withColumn("_chunk", F.explode(chunks))
+           .repartition(tasks, "_chunk", *[c for c in df.columns if c != count_col])
            .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
            .withColumn("_copy_in_chunk", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))))
     if index_col:

@@ -8,8 +8,7 @@ Scale notes. One card code (the shared walk-in account) can hold a large share o
 no operator here windows or joins raw purchase rows per customer. Purchases are first collapsed to
 counts per (customer, day, dish) or per (customer, day) with partial aggregation in every task; the
 per-customer work then runs on at most days x dishes rows per customer, and rows are multiplied back
-out only at the end where the result is row-per-purchase. The menu is a small catalogue and is
-broadcast behind a row-count check; memberships grow with the card base and are joined by shuffle.
+out only at the end where the result is row-per-purchase. Spark picks every join from real sizes.
 """
 
 from __future__ import annotations
@@ -242,8 +241,8 @@ def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFram
 
     A day's rank is 1 plus the number of the customer's member rows on earlier days. Member rows per
     day are counted from the compact per-(customer, day) baskets and enrolments, ranked there, and
-    joined to the member rows on (customer, day), so no customer's rows are ever sorted in one task.
-    Member rows without a date are dropped; the other rows skip the join and keep a NULL rank.
+    joined to the ledger's member rows on (customer, day), so no customer's rows are ever sorted in one task.
+    Member rows without a date are dropped; the other rows match no rank and keep a NULL one.
     """
     member_days = (_daily_baskets(purchases, dishes)
                    .join(_member_days(memberships), "customer_id")
@@ -255,9 +254,9 @@ def ranked_ledger(purchases: DataFrame, memberships: DataFrame, dishes: DataFram
     day_rank = member_days.select("customer_id", "order_date",
                                   (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("ranking"))
     ledger = purchase_ledger(purchases, memberships, dishes)
-    ranked = ledger.where(F.col("member") == "Y").join(day_rank, ["customer_id", "order_date"])
-    others = ledger.where(F.col("member") == "N").withColumn("ranking", F.lit(None).cast("int"))
-    return (ranked.unionByName(others)
+    ranked = ledger.join(day_rank.withColumn("member", F.lit("Y")), ["customer_id", "order_date", "member"], "left")
+    kept = ranked.where((F.col("member") == "N") | F.col("ranking").isNotNull())
+    return (kept.select(*ledger.columns, "ranking")
             .orderBy(F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_date"),
                      F.asc_nulls_last("product_name")))
 
@@ -335,6 +334,33 @@ def purchase_log_checks(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
     return rule_counts(rows, rules)
 
 
+TILL_COLS = ["customer_id", "order_date", "product_id", "ordered_at", "received_at"]
+
+
+def checked_purchases(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Each different till row once, with tidy customer codes: ``broken`` lists the rules that it breaks, and
+    ``copies`` tells how often it was sent.
+
+    Codes lose outer white space and become upper case; empty ones become NULL. Rows that differ in any
+    column afterwards, be it a timestamp, are purchases of their own.
+    """
+    from cohortkit.functions.dates import utc_date
+    from cohortkit.functions.text import strip_space
+
+    known = dishes.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("known", F.lit(True))
+    code = F.nullif(F.upper(strip_space("customer_id")), F.lit(""))
+    rows = (purchases.select(*TILL_COLS).withColumn("customer_id", code).groupBy(*TILL_COLS)
+            .agg(F.count("*").alias("copies")).join(known, "product_id", "left"))
+    both = F.col("ordered_at").isNotNull() & F.col("received_at").isNotNull()
+    rules = {
+        "null_customer": F.col("customer_id").isNull(), "null_order_date": F.col("order_date").isNull(),
+        "unknown_product": F.col("known").isNull(), "date_mismatch": both & (F.col("order_date") != utc_date("ordered_at")),
+        "arrived_before_order": F.col("received_at") < F.col("ordered_at"),
+    }
+    broken = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in rules.items()]))
+    return rows.select(*TILL_COLS, broken.alias("broken"), "copies")
+
+
 def member_contributions(memberships: DataFrame, batch: str) -> DataFrame:
     """Per non-NULL customer of one enrolment batch: earliest join date and number of rows."""
     return (memberships.where(F.col("customer_id").isNotNull())

@@ -84,6 +84,7 @@ REPORTS = {
     "plan_revenue_by_month": subscriptions.plan_revenue_by_month,
     "access_periods": subscriptions.access_periods,
     "cohort_revenue": subscriptions.cohort_revenue,
+    "clean_purchase_log": loyalty.clean_purchase_log,
     "dishes_bought_together": loyalty.dishes_bought_together,
     "loyalty_effect": loyalty.loyalty_effect,
     "revenue_breakdown": loyalty.revenue_breakdown,

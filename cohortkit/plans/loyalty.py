@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators import dining
 from cohortkit.operators import loyalty as ops
@@ -140,6 +141,34 @@ def member_registry(spark: SparkSession, root: str, namespace: str = DINER_NAMES
     return ops.merge_members(spark, read_table(spark, root, "memberships"), f"{namespace}.{registry}", batch or root)
 
 
+def clean_purchase_log(spark: SparkSession, root: str, namespace: str = DINER_NAMESPACE, table: str | None = None,
+                       location: str | None = None) -> DataFrame:
+    """Add the till log's valid rows to a clean purchases table and return that table.
+
+    Codes are tidied and re-sent copies count once (:func:`ops.checked_purchases`). Only rows that the table
+    doesn't hold yet are appended, so a rerun leaves it as it is and a log that has grown adds what is new. Rows
+    that break a rule go to ``<table>_quarantine`` with every rule they broke, and ``<table>_report`` counts
+    accepted, set-aside and dropped rows. Without a name, each folder has a table of its own.
+    """
+    catalog.ensure_namespace(spark, namespace, location)
+    name = f"{namespace}.{table or 'purchases_' + hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    checked = catalog.materialize(ops.checked_purchases(_purchases(spark, root), _dishes(spark, root)), f"{name}_checked")
+    valid = F.size("broken") == 0
+    rows = checked.where(valid).select(*ops.TILL_COLS)
+    if spark.catalog.tableExists(name):
+        loaded = spark.table(name).alias("loaded")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in ops.TILL_COLS]
+        catalog.append_rows(rows.alias("new").join(loaded, same, "left_anti"), name)
+    else:
+        catalog.replace_table(rows, name)
+    catalog.replace_table(checked.where(~valid), f"{name}_quarantine")
+    counts = checked.agg(F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("set_aside"),
+                         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("dropped_copies"))
+    catalog.replace_table(counts, f"{name}_report")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def dishes_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return dining.dishes_bought_together(_purchases(spark, root), _dishes(spark, root))
 

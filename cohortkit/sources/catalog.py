@@ -10,6 +10,7 @@ Tables created here are external (unmanaged): dropping the catalog entry never d
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -51,16 +52,10 @@ def new_version_folder(spark: SparkSession, name: str) -> str:
     return f"{table_home(spark, name)}/v{time.time_ns()}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet", options: dict | None = None) -> str:
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", options: dict | None = None) -> str:
     """Table ``name`` holds exactly the rows of ``df`` afterwards; returns the new version's folder."""
-    spark = df.sparkSession
-    folder = new_version_folder(spark, name)
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
-    point_table(spark, name, folder, df.schema, fmt, options, partition_by)
+    folder = write_version(df, name, fmt=fmt, options=options)
+    point_table(df.sparkSession, name, folder, df.schema, fmt, options)
     return folder
 
 
@@ -77,33 +72,38 @@ def write_version(df: DataFrame, name: str, partition_by: list[str] | None = Non
 
 
 def point_table(spark: SparkSession, name: str, folder: str, schema: StructType | str,
-                fmt: str = "parquet", options: dict | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
+                fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Point external table ``name`` at the files in ``folder``, read with ``schema``.
 
-    A table with the same columns only gets the new location, in one step, so readers always find it.
-    One with others is dropped first, if it is external (or a view), which removes the catalog entry and
+    A table with the same columns, format and options only gets the new location, in one step, so readers always
+    find it. Any other is dropped first, if it is external (or a view), which removes the catalog entry and
     never the data; a managed table is refused.
     """
     ns, table = _split(name)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if spark.catalog.tableExists(f"{ns}.{table}"):
         kind = spark.catalog.getTable(name).tableType
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        columns = [(f.name, f.dataType) for f in wanted.fields]
-        if kind == "EXTERNAL" and not partition_by and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns:
+        if kind == "EXTERNAL" and _stored_alike(spark, name, struct, fmt, options or {}):
             spark.sql(f"ALTER TABLE `{ns}`.`{table}` SET LOCATION '{folder}'")
             spark.catalog.refreshTable(name)
             return spark.table(name)
         if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
             raise RuntimeError(f"{name} is a {kind} table; only external tables are re-pointed")
         spark.sql(f"DROP TABLE `{ns}`.`{table}`")
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     spark.catalog.createTable(name, path=folder, source=fmt, schema=struct, **(options or {}))
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def _stored_alike(spark: SparkSession, name: str, schema: StructType, fmt: str, options: dict) -> bool:
+    """Whether table ``name`` has these columns and reads unpartitioned files of this format with these options."""
+    ns, table = _split(name)
+    known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED `{ns}`.`{table}` AS JSON").first()[0])
+    stored = {k: v for k, v in known.get("storage_properties", {}).items() if k != "path"}
+    columns = [[(f.name, f.dataType) for f in s.fields] for s in (spark.table(name).schema, schema)]
+    return (columns[0] == columns[1] and known["provider"].lower() == fmt.lower() and not known.get("partition_columns")
+            and stored == {k: str(v) for k, v in options.items()})
+
+
 def append_rows(df: DataFrame, name: str) -> None:
     """Append rows, cast by name to the table's column types (so text values are coerced)."""
     target = df.sparkSession.table(name).schema
@@ -111,7 +111,7 @@ def append_rows(df: DataFrame, name: str) -> None:
     cast.write.mode("append").insertInto(name)
 
 
-def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Save a result as a table for later queries and return it read back from the table."""
-    replace_table(df, name, partition_by)
+    replace_table(df, name)
     return df.sparkSession.table(name)

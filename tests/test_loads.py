@@ -106,3 +106,31 @@ def test_a_type_change_in_any_file_is_refused(spark, scratch):
     spark.sql("select 1L product_id, 'tea' product_name, 2 price").write.mode("append").parquet(f"{scratch}/types/dishes.parquet")
     with pytest.raises(SchemaMismatch):
         check_schema(spark, f"{scratch}/types", "dishes")
+
+
+def test_clean_log_grows_by_new_rows_alone(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    till = read_table(spark, os.path.join(data_root, "odd"), "diner_purchases")
+    read_table(spark, os.path.join(data_root, "odd"), "dishes").write.parquet(f"{folder}/dishes.parquet")
+    half = till.where("received_at < '2021-07-01'")
+    half.write.parquet(f"{folder}/diner_purchases.parquet")
+    first = loyalty.clean_purchase_log(spark, folder, namespace="clean_t", table="log").collect()
+    assert sorted(map(str, loyalty.clean_purchase_log(spark, folder, namespace="clean_t", table="log").collect())) == sorted(map(str, first))
+    till.subtract(half).write.mode("append").parquet(f"{folder}/diner_purchases.parquet")
+    grown = loyalty.clean_purchase_log(spark, folder, namespace="clean_t", table="log")
+    whole = loyalty.clean_purchase_log(spark, folder, namespace="clean_t", table="at_once")
+    assert len(first) < grown.count() and sorted(map(str, grown.collect())) == sorted(map(str, whole.collect()))
+    counts = spark.table("clean_t.log_report").first()
+    assert sum(counts) == read_table(spark, folder, "diner_purchases").count()
+    assert counts.set_aside == spark.table("clean_t.log_quarantine").count() > 0
+
+
+def test_replacing_a_table_by_another_format(spark):
+    from cohortkit.sources import catalog
+
+    catalog.ensure_namespace(spark, "formats")
+    df = spark.createDataFrame([(1, "a;b"), (2, None)], "id long, name string")
+    for fmt, options in [("parquet", {}), ("csv", {"header": "true"}), ("csv", {"header": "true", "sep": ";"}), ("parquet", {}), ("json", {})]:
+        for _ in range(2):
+            catalog.replace_table(df, "formats.t", fmt=fmt, options=options)
+            assert sorted(map(tuple, spark.table("formats.t").collect())) == [(1, "a;b"), (2, None)]
