@@ -7,10 +7,12 @@ Spark pushes to the Parquet reader as ``StringStartsWith`` filters.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortkit.functions.dates import parse_ymd
 from cohortkit.functions.text import (after_first, before_first, blank_to, left_signed,
@@ -111,3 +113,27 @@ def stage_articles(raw: DataFrame, fraction: float = 0.2, seed: int = 42) -> Dat
     kept = sample_exact(raw, fraction, seed, key_col="article_key")
     return kept.select("article_key", "category", "headline", "short_description",
                        F.col("date").alias("release_date"), "keywords")
+
+
+@F.pandas_udf(StringType())
+def composed(texts):
+    """Texts in composed form (NFC), which Spark has no function for."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def search_index(articles: DataFrame) -> DataFrame:
+    """Every word of the headlines and descriptions with the articles that hold it, how often each text does, and
+    how many articles do.
+
+    Words are the longest runs of letters, marks and digits, in lower case and composed form, so neither case nor the way
+    an accent is stored matters. No word is left out. Texts are composed before they are split, one call for each.
+    """
+    def words(column: str) -> Column:
+        return F.split(composed(F.trim(F.lower(F.regexp_replace(column, r"[^\p{L}\p{M}\p{Nd}]+", " ")))), " ")
+
+    texts = articles.select("article_key", words("headline").alias("headline"), words("short_description").alias("description"))
+    tagged = [texts.select("article_key", F.explode(c).alias("word"), F.lit(int(c == "headline")).alias("_h")) for c in texts.columns[1:]]
+    found = (tagged[0].union(tagged[1]).where(F.col("word") != "").groupBy("word", "article_key")
+             .agg(F.sum("_h").alias("in_headline"), F.sum(1 - F.col("_h")).alias("in_description")))
+    holding = found.groupBy("word").agg(F.count("*").alias("articles"))
+    return found.join(holding, "word").select("word", "article_key", "in_headline", "in_description", "articles")

@@ -540,3 +540,34 @@ def plan_revenue_by_month(subs: DataFrame, plans: DataFrame, until: str | None =
                      F.sum("amount").cast("decimal(14,2)").alias("amount")))
     return per_plan.join(names, "plan_id", "left").select("month", "plan_id", "plan_name",
                                                                         "payments", "amount")
+
+
+def churn_forecast(subs: DataFrame, as_of: str = "2021-01-30", horizon: int = 90, looks: int = 6, every: int = 30,
+                   band: int = 30, last_band: int = 12, prior: int = 20, paid: Sequence[int] = PAID,
+                   churn: int = CHURN) -> DataFrame:
+    """The chance that each customer on a paid plan on ``as_of`` cancels within the ``horizon`` days after it.
+
+    It is the share that cancelled among customers who had been on the same plan for about as long (in bands of
+    ``band`` days) on ``looks`` earlier days, the latest a ``horizon`` before ``as_of``, so nothing later is used.
+    Each share is drawn to that of all customers, as if ``prior`` more had been seen: bands with few count little.
+    """
+    today = F.lit(as_of).cast("date")
+    days = F.array(*[F.date_sub(today, horizon + i * every) for i in range(looks)])
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    cancelled = F.min(F.when(F.col("plan_id") == churn, F.col("start_date"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    states = (hist.day_states(subs.where(F.col("start_date") <= today)).withColumn("cancelled", cancelled)
+              .where(F.col("plan_id").isin(*paid)))
+
+    def on_day(day: Column) -> Column:
+        return F.least(F.floor(F.datediff(day, "start_date") / band), F.lit(last_band)).alias("band")
+
+    def in_force(day: Column) -> Column:
+        return (F.col("start_date") <= day) & (F.col("next_date").isNull() | (F.col("next_date") > day))
+
+    seen = (states.withColumn("day", F.explode(F.filter(days, in_force)))
+            .withColumn("left", F.coalesce(F.col("cancelled") <= F.date_add("day", horizon), F.lit(False)).cast("int"))
+            .groupBy("plan_id", on_day(F.col("day"))).agg(F.sum("left").alias("left"), F.count("*").alias("seen")))
+    share = F.coalesce(seen.agg(F.sum("left") / F.sum("seen")).scalar(), F.lit(0.0))
+    now = states.where(in_force(today)).select("customer_id", "plan_id", on_day(today))
+    chance = (F.coalesce("left", F.lit(0)) + prior * share) / (F.coalesce("seen", F.lit(0)) + prior)
+    return now.join(seen, ["plan_id", "band"], "left").select("customer_id", "plan_id", chance.alias("churn_probability"))

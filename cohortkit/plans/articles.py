@@ -67,6 +67,16 @@ def normalize_article_descriptions(spark: SparkSession, root: str, namespace: st
     return _write_archive(spark, cleaned, "clean_archive", namespace, location)
 
 
+def archive_search_index(spark: SparkSession, root: str, namespace: str = NEWS_NAMESPACE, location: str | None = None) -> DataFrame:
+    """Write the archive's word index as ``<namespace>.search_index`` and return it.
+
+    Rows lie in the order of their words, so a search for one reads only the files and row groups that hold it.
+    """
+    catalog.ensure_namespace(spark, namespace, location)
+    index = ops.search_index(_articles(spark, root)).repartitionByRange("word", "article_key").sortWithinPartitions("word", "article_key")
+    return catalog.materialize(index, f"{namespace}.search_index")
+
+
 def load_article_archive(spark: SparkSession, path: str, namespace: str = NEWS_NAMESPACE,
                          location: str | None = None) -> DataFrame:
     """Load an article archive from CSV into ``<namespace>.articles``, keyed by ``article_key``.

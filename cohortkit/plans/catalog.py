@@ -82,6 +82,8 @@ REPORTS = {
     "monthly_revenue": subscriptions.monthly_revenue,
     "payment_schedule": subscriptions.payment_schedule,
     "plan_revenue_by_month": subscriptions.plan_revenue_by_month,
+    "archive_search_index": articles.archive_search_index,
+    "churn_forecast": subscriptions.churn_forecast,
     "access_periods": subscriptions.access_periods,
     "cohort_revenue": subscriptions.cohort_revenue,
     "clean_purchase_log": loyalty.clean_purchase_log,

@@ -171,3 +171,7 @@ def access_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     return ops.cohort_revenue(_subs(spark, root), _plans(spark, root))
+
+
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ops.churn_forecast(_subs(spark, root), as_of="2021-01-30", horizon=90)

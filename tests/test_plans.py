@@ -12,7 +12,7 @@ from cohortkit.plans.catalog import REPORTS
 
 # Jobs that write tables or run streams are left out: their plans are reads of what they wrote.
 WRITING = ("load_", "stream_", "stage_articles", "normalize_article_descriptions", "materialize_",
-           "member_registry", "customers_per_period", "clean_purchase_log")
+           "member_registry", "customers_per_period", "clean_purchase_log", "archive_search_index")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
 
