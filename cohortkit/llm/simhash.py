@@ -168,8 +168,10 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_
 
     Ties, also those of null ids, which come first, are settled by a hash of the text; of equal rows one stays.
     """
-    # A column's name can't clash with one that holds a blank.
-    keyed = docs.withColumn("row key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
+    # A column's name can't clash with one that holds a blank. The hash is nullable, as it is in the stored groups:
+    # keys of one type let the join and the last step share one shuffle of the texts.
+    nullable = F.try_add(F.xxhash64(text_col), F.lit(0).cast("long"))
+    keyed = docs.withColumn("row key", F.struct(F.col(id_col).alias("id"), nullable.alias("hash")))
     groups = near_duplicates(keyed, radius, shingle, "row key", text_col)
     chosen = groups.select(F.col("component_id").alias("row key")).distinct()
     return keyed.join(chosen, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
