@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.session import run_folder
+
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5, source_col: str = "source",
                 id_col: str = "doc_id", text_col: str = "text", seed: int = 17, copy_col: str | None = "copy") -> DataFrame:
@@ -35,6 +37,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     rates = sources.select("mix source", rate.alias("mix rate")).where("`mix rate` > 0").withColumn(
         "mix steps", _poisson_steps(F.col("mix rate")))
     content = F.struct(F.lit(seed), id_col, source_col, text_col)
+    # Spark knows the size of a stored table: few sources are sent to the documents, many meet them in a shuffle.
+    path = f"{run_folder(docs.sparkSession, 'mixing')}/rates"
+    rates.write.parquet(path)
+    rates = docs.sparkSession.read.parquet(path)
     chance = F.shiftrightunsigned(F.xxhash64(content), 11) / float(1 << 53)
     count = _least(F.col("mix rate")) + F.size(F.filter("mix steps", lambda reached: reached <= chance))
     drawn = (docs.join(rates, F.col(source_col).eqNullSafe(F.col("mix source")))
