@@ -136,6 +136,7 @@ def test_tables_stored_as_folders_are_read(spark, data_root):
     shutil.copy(os.path.join(src, "dishes.parquet"), folder)
     spark.read.parquet(os.path.join(src, "diner_purchases.parquet")).repartition(3).write.parquet(
         os.path.join(folder, "diner_purchases.parquet"))
+    spark.read.parquet(f"{folder}/diner_purchases.parquet").write.parquet(f"{folder}/diner_purchases_old.parquet")
     want = rows_of_duck(duck_for(src), reference_sql("loyalty_points"))
     assert_same_rows(rows_of_spark(streams.stream_loyalty_points(spark, folder)), want)
     with pytest.raises(Exception):
