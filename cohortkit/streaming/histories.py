@@ -5,14 +5,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from cohortkit.operators import dining
 from cohortkit.streaming.changelog import KeyedChangelog
@@ -23,30 +18,34 @@ PARTS_SCHEMA = ("customer_id string, hour long, late boolean, from_batch long, v
                 "visit_end timestamp, items long")
 
 
-# Plan-to-plan moves. The state is each customer's history: its different plan starts. New entries change which entries
-# are neighbours, so a late one can split a move in two. Each micro-batch emits by how much every count changes, and the
-# table holds those changes by batch: a replayed batch writes its own again instead of adding them twice.
+# Plan-to-plan moves. The state is each customer's history: its plan starts and when each arrived. New entries change which
+# entries are neighbours, so a late one can split a move in two. Each micro-batch takes the moves without what it brought from
+# those with it, and the table holds these changes by batch: a replayed batch writes its own again instead of adding
+# them twice. A batch's time is logged with its offsets, so a replay has the same.
+
+def moves_of(entries: str, keep) -> Column:
+    """Pairs of plans that directly follow each other among the array's entries that ``keep`` accepts."""
+    kept = F.transform(F.filter(entries, keep), lambda e: F.struct(e["start_date"].alias("day"), e["plan_id"].alias("plan")))
+    plans = F.transform(F.array_sort(F.array_distinct(kept)), lambda e: F.struct(e["plan"].alias("plan")))
+    following = F.slice(plans, F.lit(2), F.greatest(F.size(plans) - 1, F.lit(0)))
+    pairs = F.arrays_zip(F.slice(plans, F.lit(1), F.size(following)).alias("a"), following.alias("b"))
+    return F.transform(pairs, lambda p: F.struct(p["a"]["plan"].alias("from_plan"), p["b"]["plan"].alias("to_plan")))
 
-def moves_of(history: set[tuple[int, int | None]]) -> Counter:
-    """How often each plan directly follows each other one. An entry without a plan comes first on its day."""
-    plans = [plan for _, plan in sorted(history, key=lambda e: (e[0], e[1] is not None, e[1] or 0))]
-    return Counter(zip(plans, plans[1:]))
 
+def corrections(histories: DataFrame) -> DataFrame:
+    """What the entries that arrived ``now`` add to and take from the counts, from every customer's ``seen`` entries."""
+    found = histories.select(moves_of("seen", lambda e: F.lit(True)).alias("after"),
+                             moves_of("seen", lambda e: e["arrived"] != F.col("now")).alias("before"))
 
-def correct_moves(customer: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a customer's new entries to its history; return what that adds to and takes from the counts."""
-    known = set(zip(*state.get)) if state.exists else set()
-    history = set(known)
-    for part in rows:
-        history |= {(int(day), None if pd.isna(plan) else int(plan)) for day, plan in zip(part["day"], part["plan_id"])}
-    if history == known:
-        return
-    state.update(tuple(map(list, zip(*history))))
-    before, after = moves_of(known), moves_of(history)
-    changes = [(a, b, after[a, b] - before[a, b], ((a, b) in after) - ((a, b) in before))
-               for a, b in before.keys() | after.keys() if before[a, b] != after[a, b]]
-    found = pd.DataFrame(changes, columns=["from_plan", "to_plan", "transitions", "customers"])
-    yield found.astype({"from_plan": "Int32", "to_plan": "Int32"})
+    def counted(moves: Column, transitions: int, customers: int) -> Column:
+        return F.transform(moves, lambda m: F.struct(m["from_plan"].alias("from_plan"), m["to_plan"].alias("to_plan"),
+                                                     F.lit(transitions).alias("transitions"), F.lit(customers).alias("customers")))
+
+    steps = F.concat(counted(F.col("after"), 1, 0), counted(F.col("before"), -1, 0),
+                     counted(F.array_distinct("after"), 0, 1), counted(F.array_distinct("before"), 0, -1))
+    return (found.select(F.inline(steps)).groupBy("from_plan", "to_plan")
+            .agg(F.sum("transitions").alias("transitions"), F.sum("customers").alias("customers"))
+            .where("transitions <> 0 or customers <> 0"))
 
 
 def _moves(state_dir: str) -> KeyedChangelog:
@@ -56,18 +55,16 @@ def _moves(state_dir: str) -> KeyedChangelog:
 def start_plan_transitions(subscriptions: DataFrame, state_dir: str, trigger: dict | None = None,
                            compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     log = _moves(state_dir)
-    entries = (subscriptions.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull())
-               .select("customer_id", F.unix_date("start_date").alias("day"), "plan_id"))
-    changes = entries.groupBy("customer_id").applyInPandasWithState(
-        correct_moves, "from_plan int, to_plan int, transitions long, customers long",
-        "days array<int>, plans array<int>", "update", "NoTimeout")
+    histories = (subscriptions.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull())
+                 .select("customer_id", "start_date", "plan_id", F.current_timestamp().alias("arrived"))
+                 .groupBy("customer_id").agg(F.collect_set(F.struct("start_date", "plan_id", "arrived")).alias("seen"))
+                 .select("seen", F.current_timestamp().alias("now")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("from_plan", "to_plan").agg(F.sum("transitions").alias("transitions"),
-                                                         F.sum("customers").alias("customers"))
-        log.append_and_compact(sums.withColumn("from_batch", F.lit(batch_id).cast("long")), batch_id, compact_every)
+        changes = corrections(batch).withColumn("from_batch", F.lit(batch_id).cast("long"))
+        log.append_and_compact(changes, batch_id, compact_every)
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(add), state_dir, trigger)
+    return start(histories.writeStream.outputMode("update").foreachBatch(add), state_dir, trigger)
 
 
 def plan_transitions_table(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -169,9 +169,13 @@ def test_late_rows_correct_closed_visits(spark):
     assert sorted(f"{r.visit_start:%H:%M}" for r in late_visit_parts(spark, state).collect()) == ["10:50", "14:00"]
 
 
-def test_a_late_plan_splits_a_move():
-    from cohortkit.streaming.histories import moves_of
-
-    assert moves_of({(1, 0), (9, 4)}) == {(0, 4): 1}
-    assert moves_of({(1, 0), (5, 2), (9, 4)}) == {(0, 2): 1, (2, 4): 1}
-    assert moves_of({(1, 0), (1, None)}) == {(None, 0): 1} and not moves_of(set())
+def test_a_late_plan_splits_a_move(spark):
+    from cohortkit.streaming.histories import corrections
+
+    # Made-up arrivals: entry (start day, plan, batch), with batch 2 as the current one.
+    cases = [([(1, 0, 1), (9, 4, 1), (5, 2, 2)], {(0, 4): (-1, -1), (0, 2): (1, 1), (2, 4): (1, 1)}),
+             ([(1, 0, 1), (1, None, 2)], {(None, 0): (1, 1)}), ([(1, 0, 1), (1, 0, 2)], {}), ([(1, 1, 2)], {}),
+             ([(1, 1, 1), (2, 1, 1), (3, 1, 2)], {(1, 1): (1, 0)})]
+    for seen, want in cases:
+        df = spark.createDataFrame([(seen, 2)], "seen array<struct<start_date int, plan_id int, arrived int>>, now int")
+        assert {(r.from_plan, r.to_plan): (r.transitions, r.customers) for r in corrections(df).collect()} == want
