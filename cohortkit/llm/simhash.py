@@ -104,7 +104,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, bucket_limit: int = BU
     masks = F.array(*[F.lit(m).cast("long") for m in covering_masks(radius)])
     keyed = prints.select("f", F.posexplode(masks).alias("mask_id", "mask")).select(
         F.struct("mask_id", F.col("f").bitwiseAND(F.col("mask")).alias("bits")).alias("bucket"), "f")
-    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Spark guesses the size of exploded rows from those before and would send them all to every executor.
+    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").hint("merge")
     folder = run_folder(prints.sparkSession, "simhash")
     keyed.join(sizes, "bucket").write.parquet(f"{folder}/buckets")
     met = prints.sparkSession.read.parquet(f"{folder}/buckets")
@@ -119,7 +120,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, bucket_limit: int = BU
 
     crowded = met.where(F.col("size") > bucket_limit).select("f").distinct()
     sent = crowded.select("f", F.explode(_around("f", radius // 2)).alias("place"))
-    least = sent.groupBy("place").agg(F.min("f").alias("a"), F.max("f").alias("most")).where("a < most")
+    least = sent.groupBy("place").agg(F.min("f").alias("a"), F.max("f").alias("most")).where("a < most").hint("merge")
     through = sent.join(least, "place").select("a", F.col("f").alias("b")).where("a < b")
     return direct.union(through).distinct()
 
@@ -152,13 +153,14 @@ def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col:
     only = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     with_fingerprint(only, shingle=shingle, name="f").select("id", "f").write.parquet(path)
     prints = spark.read.parquet(path)
+    # There can be as many fingerprints as documents, in compressed files that look small: no join copies them whole.
     distinct = prints.groupBy("f").agg(F.min("id").alias("first"))
     groups = connected_components(fingerprint_links(distinct.select("f"), radius, bucket_limit), "a", "b")
-    rooted = distinct.join(groups, distinct.f == groups.node, "left").select(
+    rooted = distinct.join(groups.hint("merge"), distinct.f == groups.node, "left").select(
         "f", "first", F.coalesce("component", "f").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    known = rooted.join(named, "root").select("f", "component_id")
-    return prints.join(known, "f", "left").select(F.col("id").alias(id_col), F.col("f").alias("simhash"),
+    known = rooted.join(named.hint("merge"), "root").select("f", "component_id")
+    return prints.join(known.hint("merge"), "f", "left").select(F.col("id").alias(id_col), F.col("f").alias("simhash"),
                                                   "component_id")
 
 

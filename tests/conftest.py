@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cohortkit.session import DEFAULT_CONF
 from cohortkit.sources.tables import SCHEMAS
@@ -39,6 +39,19 @@ def spark(scratch):
     session.stop()
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that are written as Parquet during a test, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def kept(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", kept)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """Folder holding sf0.001, sf0.01 and sf0.1."""

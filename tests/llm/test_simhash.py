@@ -90,3 +90,13 @@ def test_groups_of_documents(spark):
     got = sorted((r.doc_id is None, r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect())
     assert got == [(False, 3, 3), (False, 4, 4), (False, 5, 3), (False, 7, 4), (False, 9, 9), (False, 9, 9), (True, 0, 3)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_are_not_copied_to_every_executor(spark, written_plans):
+    """Each meets the others in 31 tables, which Spark's guess of their size leaves out."""
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    groups = near_duplicates(docs)
+    buckets = next(p for p in written_plans if "posexplode" in p)
+    assert "SortMergeJoin" in buckets and "Broadcast" not in buckets
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
