@@ -154,7 +154,9 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, facto
                 marks = np.array([zlib.crc32(v.tobytes()) for v in wanted], dtype=np.int64)
                 yield pd.DataFrame({"query_id": ids[who], "query": marks[who], "id": tree.ids[at], "score": score})
 
-    found = (index.join(sent, ["part", "length"]).repartition("part", "length").sortWithinPartitions("part", "length")
+    # Spark doesn't foresee how much the blocks grow by going to every shard; it must not copy them all to every executor.
+    # Merging also brings a shard's blocks together, with only one shard in memory.
+    found = (sent.join(index.hint("merge"), ["part", "length"]).sortWithinPartitions("part", "length")
              .mapInPandas(search, "query_id long, query long, id long, score double"))
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

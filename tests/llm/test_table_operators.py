@@ -91,6 +91,14 @@ def test_close_copies_and_extreme_lengths(spark):
         assert len(set(got[q])) == 5 and all((units[q] * units[i]).sum() / (norms[q] * norms[i]) >= worst - 1e-15 for i in got[q])
 
 
+def test_query_blocks_are_not_copied_to_every_executor(spark):
+    """Every block goes to every shard, so they grow far beyond the file they are read from."""
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows.where("vec_id < 2"), rows, k=1, shard_rows=10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.query_id, r.vec_id) for r in found.collect()) == [(0, 1), (1, 2)]
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(3, "a b c d e", "x"), (3, "a b c d e", "x"), (1, "a b c d e", "y"), (None, "q r s t u v", "z"), (7, None, "n"), (8, "", "m")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, simhash string")
