@@ -51,14 +51,17 @@ def link_titles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     Slips are found through shortened forms: only titles that share one meet, so the work grows with the titles
     and not with their pairs. Titles that have found a partner already don't look for one again.
     """
+    # Spark guesses the size of titles from compressed files, and that of shortened forms from the titles. So that it
+    # doesn't take them for small tables and copy them whole to every executor, all joins sort and merge.
     sold, reviewed = _titles(sales), _titles(reviews)
     exact = sold.select("game", F.col("game").alias("exact"))
     plain = sold.where(F.col("plain") != "").groupBy("plain").agg(F.min("game").alias("alike"))
-    first = (reviewed.join(exact, "game", "left").join(plain, "plain", "left")
+    first = (reviewed.join(exact.hint("merge"), "game", "left").join(plain.hint("merge"), "plain", "left")
              .withColumn("found", F.coalesce("exact", "alike")))
     # Sales titles with equal forms and numbers are one candidate: the first of them would win anyway.
     once = sold.groupBy("plain", "numbers").agg(F.min("game").alias("game"))
-    near = _shortened(first.where(F.col("found").isNull()), "r").join(_shortened(once, "s"), ["hash", "numbers"])
+    near = _shortened(first.where(F.col("found").isNull()), "r").join(
+        _shortened(once, "s").hint("merge"), ["hash", "numbers"])
     r, s = F.col("r"), F.col("s")
     longer = F.length(r["plain"]) - F.length(s["plain"])
     slip = (F.when(longer == 1, (r["at"] > 0) & (s["at"] == 0)).when(longer == -1, (r["at"] == 0) & (s["at"] > 0))
@@ -66,10 +69,11 @@ def link_titles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
                                                 | ((F.abs(r["at"] - s["at"]) == 1) & (r["cut"] == s["cut"])))))
     slips = (near.where(slip & (r["left"] == s["left"])).groupBy(r["game"].alias("game"))
              .agg(F.min(s["game"]).alias("slip")))
-    linked = first.join(slips, "game", "left").select(
+    linked = first.join(slips.hint("merge"), "game", "left").select(
         F.coalesce("found", "slip").alias("sales_game"), F.col("game").alias("review_game"),
         F.when(F.col("exact").isNotNull(), "exact").when(F.col("alike").isNotNull(), "plain")
         .when(F.col("slip").isNotNull(), "slip").otherwise("none").alias("match"))
     alone = (sold.select(F.col("game").alias("sales_game"))
-             .join(linked.select("sales_game").where("sales_game is not null").distinct(), "sales_game", "left_anti"))
+             .join(linked.select("sales_game").where("sales_game is not null").distinct().hint("merge"), "sales_game",
+                   "left_anti"))
     return linked.union(alone.select("sales_game", F.lit(None).cast("string"), F.lit("none")))
