@@ -22,12 +22,9 @@ from pyspark.sql.types import StructType
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create namespace ``name`` if it is missing, at ``location`` when given.
 
-    On a cluster the tables must lie on storage that all nodes share: without a location, a warehouse
-    folder on a local disk is refused.
+    Without one it lies in the session's warehouse. On a cluster either must be storage that all nodes share; a plain
+    path may well be, since shared disks are mounted as folders.
     """
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if not location and not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
-        raise RuntimeError("name a location on shared storage, or set spark.sql.warehouse.dir to one")
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     else:
