@@ -40,6 +40,7 @@ JOBS = {
     "archive_search_index": articles.archive_search_index,
     "customers_per_period": loyalty.customers_per_period,
     "clean_purchase_log": loyalty.clean_purchase_log,
+    "load_article_archive": lambda spark, root: articles.load_article_archive(spark, exported(spark, root, "articles")),
 }
 
 
