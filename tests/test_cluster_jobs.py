@@ -43,6 +43,8 @@ JOBS = {
     "load_article_archive": lambda spark, root: articles.load_article_archive(spark, exported(spark, root, "articles")),
     "load_diner_tables": loyalty.load_diner_tables,
     "load_game_catalog": ratings.load_game_catalog,
+    "load_game_csv": lambda spark, root: ratings.load_game_csv(
+        spark, exported(spark, root, "game_sales"), exported(spark, root, "game_reviews")),
 }
 
 
