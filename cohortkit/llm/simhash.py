@@ -176,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_
     keyed = docs.withColumn("row key", F.struct(F.col(id_col).alias("id"), nullable.alias("hash")))
     groups = near_duplicates(keyed, radius, shingle, "row key", text_col)
     chosen = groups.select(F.col("component_id").alias("row key")).distinct()
-    return keyed.join(chosen, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
+    return keyed.join(chosen.hint("merge"), "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
 
 
 def _around(column: str, distance: int) -> Column:

@@ -5,7 +5,7 @@ import random
 import xxhash
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.simhash import covering_masks, fingerprint, fingerprint_links, near_duplicates
+from cohortkit.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
 
 
 def plain_fingerprint(text):
@@ -100,3 +100,12 @@ def test_fingerprints_are_not_copied_to_every_executor(spark, written_plans):
     assert "SortMergeJoin" in buckets and "Broadcast" not in buckets
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
+
+
+def test_kept_documents_are_not_copied_to_every_executor(spark, scratch):
+    """One key for each kept document is too much for one machine."""
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/kept")
+    left = drop_near_duplicates(spark.read.parquet(f"{scratch}/kept"))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
