@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+
 from cohortkit.llm.language import identify_languages, train_language_model
 from cohortkit.llm.pages import extract_main_text, fit_page_model, labelled_pages, read_page
 from cohortkit.llm.quality import STATS, binomial_tail, cutoff, quality_verdicts, text_stats
 from cohortkit.llm.sampling import sample_per_label
-from cohortkit.llm.toxicity import score_toxicity, train_toxicity_model
+from cohortkit.llm.toxicity import read_words, score_toxicity, train_toxicity_model
 
 ALPHABETS = {"aa": "abcdeio", "bb": "stuvwxyz", "cc": "éèçklmn"}
 
@@ -49,6 +51,20 @@ def test_toxicity(spark):
     assert all(r.toxicity < 0.3 for r in score_toxicity(docs, train_toxicity_model(docs, docs.limit(0))).collect())
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """A rare toxic word among thousands of texts counts as well; several shards are fitted."""
+    rng = random.Random(4)
+    rows = [(i, f"{prose(rng, 'abcdefghio', 8)} {'dreck' if i % 2 else ''}", i % 2) for i in range(6000)]
+    # Made-up stand-ins for toxic words: each stands in six texts only.
+    rows += [(6000 + i, f"{prose(rng, 'abcdefghio', 8)} vile{chr(107 + i % 15) * 6}", 1) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity_model(docs, docs, shard_rows=2000)
+    words = np.array([read_words(f"vile{chr(107 + i) * 6}")[0][0] for i in range(15)])
+    assert all(model.embeddings[words[:, 0]].any(1))  # none was left out
+    found = score_toxicity(docs.where("doc_id < 400"), model).collect()
+    assert sum((r.toxicity >= 0.3) == bool(r.toxic) for r in found) >= 390
+
+
 def test_samples_hold_one_of_equal_rows(spark):
     rows = [("x", "common")] * 5000 + [("x", str(i)) for i in range(50)] + [(None, "unmarked")]
     docs = spark.createDataFrame(rows, "label string, text string")
