@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,10 +81,13 @@ def fit_language_model(examples: list[tuple[str, np.ndarray, np.ndarray]], epoch
     for _, slots, _ in examples:
         seen[slots] += 1
     idf = np.log((len(examples) + 1) / seen) + 1
-    rows = []
-    for language, slots, counts in examples:
-        rows.append((languages.index(language), slots, SCALE * counts / counts.sum() * idf[slots]))
+    rows = [(languages.index(language), slots, counts) for language, slots, counts in examples]
     kept_back, rows = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
+
+    def tf_idf(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        # Worked out at each use: kept for all examples, these would take far more memory than the counts.
+        return SCALE * counts / counts.sum() * idf[slots]
+
     z, n = np.zeros((BUCKETS, len(languages))), np.zeros((BUCKETS, len(languages)))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -93,7 +97,8 @@ def fit_language_model(examples: list[tuple[str, np.ndarray, np.ndarray]], epoch
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            y, slots, x = rows[i]
+            y, slots, counts = rows[i]
+            x = tf_idf(slots, counts)
             zs, ns = z[slots], n[slots]
             w = weights(zs, ns)
             error = _softmax(x @ w)
@@ -103,7 +108,7 @@ def fit_language_model(examples: list[tuple[str, np.ndarray, np.ndarray]], epoch
             z[slots] = zs + gradient - (np.sqrt(grown) - np.sqrt(ns)) / alpha * w
             n[slots] = grown
     w = weights(z, n)
-    logits = np.array([x @ w[slots] for _, slots, x in kept_back]).reshape(-1, len(languages))
+    logits = np.array([tf_idf(slots, counts) @ w[slots] for _, slots, counts in kept_back]).reshape(-1, len(languages))
     truth = [y for y, _, _ in kept_back]
 
     def surprise(temperature: float) -> float:
@@ -136,10 +141,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(slots, pa.binary()),
                                               pa.array(counts, pa.binary())], ["lang", "slots", "counts"])
 
-    found = chosen.mapInArrow(counted, "lang string, slots binary, counts binary").toArrow().to_pylist()
-    found.sort(key=lambda r: (r["lang"], r["slots"], r["counts"]))
-    return fit_language_model([(r["lang"], np.frombuffer(r["slots"], "<u2").astype(np.int64),
-                                np.frombuffer(r["counts"], "<u4").astype(float)) for r in found])
+    found = chosen.mapInArrow(counted, "lang string, slots binary, counts binary").toArrow()
+    order = pc.sort_indices(found, [(name, "ascending") for name in found.column_names]).to_pylist()
+    langs, slots, counts = found.columns
+    # The examples are views of the table's memory, not copies.
+    return fit_language_model([(langs[i].as_py(), np.frombuffer(slots[i].as_buffer(), "<u2"),
+                                np.frombuffer(counts[i].as_buffer(), "<u4")) for i in order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lang_pred",

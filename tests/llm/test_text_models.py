@@ -1,10 +1,11 @@
 """Trained text operators: held-out accuracy and odd rows, over small made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
-from cohortkit.llm.language import identify_languages, train_language_model
+from cohortkit.llm.language import identify_languages, ngram_counts, train_language_model
 from cohortkit.llm.pages import extract_main_text, fit_page_model, labelled_pages, read_page
 from cohortkit.llm.quality import STATS, binomial_tail, cutoff, quality_verdicts, text_stats
 from cohortkit.llm.sampling import sample_per_label
@@ -32,6 +33,23 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_language_training_holds_little_more_than_the_counts(spark):
+    """The counts of long texts are read where they lie, without copies in wider numbers."""
+    rng = random.Random(5)
+    rows = [(lang, "".join(chr(rng.randrange(start, start + 3000)) for _ in range(15_000)))
+            for lang, start in (("aa", 0x4E00), ("bb", 0x6000)) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    counts = sum(6 * len(ngram_counts(text)[0]) for _, text in rows)
+    tracemalloc.start()
+    try:
+        model = train_language_model(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["aa", "bb"]
+    assert most < 2 * counts, (most, counts)
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     bad = ["vilest", "rotten", "dreck"]  # made-up stand-ins for toxic words
