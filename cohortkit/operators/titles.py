@@ -21,24 +21,52 @@ def title_numbers(title: Column) -> Column:
     return F.transform(F.regexp_extract_all(title, F.lit(r"\p{Nd}+|(?<!\p{L})[IVXivx]+(?!\p{L})"), F.lit(0)), F.lower)
 
 
-def _titles(df: DataFrame) -> DataFrame:
-    rows = df.where(F.col("game").isNotNull()).select("game").distinct()
-    return rows.withColumns({"plain": plain_form(F.col("game")), "numbers": title_numbers(F.col("game"))})
+def _forms(titles: DataFrame) -> DataFrame:
+    return titles.select("game", plain_form(F.col("game")).alias("plain"), title_numbers(F.col("game")).alias("numbers"))
+
+
+def _ends(titles: DataFrame, slack: int) -> DataFrame:
+    """Each title with hashes, ``end``, of the beginning and of the end of its plain form.
+
+    A slip leaves one of the two as it is. How long they are depends on the length of one of the titles, so the other
+    looks for all lengths within ``slack``.
+    """
+    size = F.length("plain")
+
+    def ends(length: Column) -> Column:
+        half = F.floor((length - 1) / 2).cast("int")
+        return F.array(F.xxhash64(length, F.lit("first"), "numbers", F.substr("plain", F.lit(1), half)),
+                       F.xxhash64(length, F.lit("last"), "numbers", F.substr("plain", size - half + 1)))
+
+    lengths = F.filter(F.sequence(size - slack, size + slack), lambda length: length >= SHORTEST)
+    return titles.select("game", F.explode(F.flatten(F.transform(lengths, ends))).alias("end"))
+
+
+def _without(plain: Column, at: Column) -> Column:
+    """``plain`` without its character number ``at``, or whole for 0."""
+    return F.when(at == 0, plain).otherwise(F.concat(F.substr(plain, F.lit(1), at - 1), F.substr(plain, at + 1)))
 
 
 def _shortened(titles: DataFrame, side: str) -> DataFrame:
-    """Each plain form whole (``at`` 0) and without its first, second and so on character, ``cut``.
+    """Each plain form whole (``at`` 0) and without its first, second and so on character.
 
     Texts one slip apart share one of these. Their hash is what the join needs, 8 bytes however long a title.
     """
     size = F.length("plain")
-    rows = titles.where(size >= SHORTEST).withColumn("at", F.explode(F.sequence(F.lit(0), size)))
-    at = F.col("at")
-    left = F.when(at == 0, F.col("plain")).otherwise(
-        F.concat(F.substr("plain", F.lit(1), at - 1), F.substr("plain", at + 1, size)))
-    cut = F.when(at > 0, F.substr("plain", at, F.lit(1)))
-    return rows.select(F.xxhash64(left).alias("hash"), "numbers",
-                       F.struct("game", "plain", at, cut.alias("cut"), left.alias("left")).alias(side))
+    rows = titles.select("*", F.explode(F.when(size >= SHORTEST, F.sequence(F.lit(0), size))).alias("at"))
+    return rows.select(F.xxhash64(_without(F.col("plain"), F.col("at")), "numbers").alias("hash"),
+                       F.struct("game", "plain", "numbers", "at").alias(side))
+
+
+def _one_slip_apart(r: Column, s: Column) -> Column:
+    """Whether two shortened forms with equal hashes belong to titles one slip apart."""
+    longer = F.length(r["plain"]) - F.length(s["plain"])
+    cut = [F.substr(t["plain"], t["at"], F.lit(1)) for t in (r, s)]
+    places = (F.when(longer == 1, (r["at"] > 0) & (s["at"] == 0)).when(longer == -1, (r["at"] == 0) & (s["at"] > 0))
+              .when(longer == 0, (r["at"] > 0) & ((r["at"] == s["at"])
+                                                  | ((F.abs(r["at"] - s["at"]) == 1) & (cut[0] == cut[1])))))
+    return F.when(places, (r["numbers"] == s["numbers"])
+                  & (_without(r["plain"], r["at"]) == _without(s["plain"], s["at"])))
 
 
 def link_titles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -49,31 +77,29 @@ def link_titles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     partner. A closer kind wins, then the first sales title in code point order.
 
     Slips are found through shortened forms: only titles that share one meet, so the work grows with the titles
-    and not with their pairs. Titles that have found a partner already don't look for one again.
+    and not with their pairs. Each title has as many of them as letters, so they are only made for review titles
+    that have found no partner yet, and for sales titles that begin or end like one of these.
     """
     # Spark guesses the size of titles from compressed files, and that of shortened forms from the titles. So that it
     # doesn't take them for small tables and copy them whole to every executor, all joins sort and merge.
-    sold, reviewed = _titles(sales), _titles(reviews)
-    exact = sold.select("game", F.col("game").alias("exact"))
-    plain = sold.where(F.col("plain") != "").groupBy("plain").agg(F.min("game").alias("alike"))
-    first = (reviewed.join(exact.hint("merge"), "game", "left").join(plain.hint("merge"), "plain", "left")
-             .withColumn("found", F.coalesce("exact", "alike")))
+    titles = (sales.select("game", F.lit(True).alias("sold"), F.lit(False).alias("reviewed"))
+              .union(reviews.select("game", F.lit(False), F.lit(True))).where(F.col("game").isNotNull())
+              .groupBy("game").agg(F.bool_or("sold").alias("sold"), F.bool_or("reviewed").alias("reviewed")))
+    plain = _forms(sales).where(F.col("plain") != "").groupBy("plain").agg(F.min("game").alias("alike"))
+    first = _forms(titles.where("reviewed and not sold")).join(plain.hint("merge"), "plain", "left")
+    left = first.where(F.col("alike").isNull())
+    likely = _ends(_forms(sales.select("game").distinct()), slack=0).join(_ends(left, slack=1).hint("merge"), "end", "left_semi")
     # Sales titles with equal forms and numbers are one candidate: the first of them would win anyway.
-    once = sold.groupBy("plain", "numbers").agg(F.min("game").alias("game"))
-    near = _shortened(first.where(F.col("found").isNull()), "r").join(
-        _shortened(once, "s").hint("merge"), ["hash", "numbers"])
-    r, s = F.col("r"), F.col("s")
-    longer = F.length(r["plain"]) - F.length(s["plain"])
-    slip = (F.when(longer == 1, (r["at"] > 0) & (s["at"] == 0)).when(longer == -1, (r["at"] == 0) & (s["at"] > 0))
-            .when(longer == 0, (r["at"] > 0) & ((r["at"] == s["at"])
-                                                | ((F.abs(r["at"] - s["at"]) == 1) & (r["cut"] == s["cut"])))))
-    slips = (near.where(slip & (r["left"] == s["left"])).groupBy(r["game"].alias("game"))
-             .agg(F.min(s["game"]).alias("slip")))
-    linked = first.join(slips.hint("merge"), "game", "left").select(
-        F.coalesce("found", "slip").alias("sales_game"), F.col("game").alias("review_game"),
-        F.when(F.col("exact").isNotNull(), "exact").when(F.col("alike").isNotNull(), "plain")
-        .when(F.col("slip").isNotNull(), "slip").otherwise("none").alias("match"))
-    alone = (sold.select(F.col("game").alias("sales_game"))
-             .join(linked.select("sales_game").where("sales_game is not null").distinct().hint("merge"), "sales_game",
-                   "left_anti"))
-    return linked.union(alone.select("sales_game", F.lit(None).cast("string"), F.lit("none")))
+    once = _forms(likely).groupBy("plain", "numbers").agg(F.min("game").alias("game"))
+    near = _shortened(left, "r").join(_shortened(once, "s").hint("merge"), "hash")
+    slips = near.where(_one_slip_apart(F.col("r"), F.col("s"))).groupBy(F.col("r.game").alias("game")).agg(
+        F.min("s.game").alias("slip"))
+    links = first.select("game", "alike").join(slips.hint("merge"), "game", "left").select(
+        "game", F.coalesce("alike", "slip").alias("partner"),
+        F.when(F.col("alike").isNotNull(), "plain").when(F.col("slip").isNotNull(), "slip").alias("kind"))
+    taken = links.where("partner is not null").select(F.col("partner").alias("game"), F.lit(True).alias("taken")).distinct()
+    return (titles.join(links.hint("merge"), "game", "left").join(taken.hint("merge"), "game", "left")
+            .where("reviewed or taken is null")
+            .select(F.when(F.col("sold"), F.col("game")).otherwise(F.col("partner")).alias("sales_game"),
+                    F.when(F.col("reviewed"), F.col("game")).alias("review_game"),
+                    F.when(F.col("sold") & F.col("reviewed"), "exact").otherwise(F.coalesce("kind", F.lit("none"))).alias("match")))
