@@ -18,6 +18,7 @@ from cohortkit.functions.dates import parse_ymd
 from cohortkit.functions.text import (after_first, before_first, blank_to, left_signed,
                                       strip_leading_space, through_first)
 from cohortkit.operators.sampling import sample_exact
+from cohortkit.session import run_folder
 
 ARTICLE_COLS = ["article_key", "category", "headline", "short_description", "release_date", "keywords"]
 
@@ -128,12 +129,19 @@ def search_index(articles: DataFrame) -> DataFrame:
     Words are the longest runs of letters, marks and digits, in lower case and composed form, so neither case nor the way
     an accent is stored matters. No word is left out. Texts are composed before they are split, one call for each.
     """
-    def words(column: str) -> Column:
-        return F.split(composed(F.trim(F.lower(F.regexp_replace(column, r"[^\p{L}\p{M}\p{Nd}]+", " ")))), " ")
-
-    texts = articles.select("article_key", words("headline").alias("headline"), words("short_description").alias("description"))
-    tagged = [texts.select("article_key", F.explode(c).alias("word"), F.lit(int(c == "headline")).alias("_h")) for c in texts.columns[1:]]
-    found = (tagged[0].union(tagged[1]).where(F.col("word") != "").groupBy("word", "article_key")
-             .agg(F.sum("_h").alias("in_headline"), F.sum(1 - F.col("_h")).alias("in_description")))
-    holding = found.groupBy("word").agg(F.count("*").alias("articles"))
-    return found.join(holding, "word").select("word", "article_key", "in_headline", "in_description", "articles")
+    def spaced(column: str) -> Column:
+        return composed(F.trim(F.lower(F.regexp_replace(column, r"[^\p{L}\p{M}\p{Nd}]+", " "))))
+
+    # Texts take far less room than their words with the article's key beside each. With all texts of a key in one
+    # place, repeated keys included, its words are counted there. The number of partitions is set, since Spark would
+    # choose it by the size of the texts, and counting their words takes many times that.
+    tasks = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = articles.select("article_key", F.array(spaced("headline"), spaced("short_description")).alias("texts")).repartition(tasks, "article_key")
+    found = (texts.select("article_key", F.posexplode("texts").alias("part", "text"))
+             .select("article_key", "part", F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
+             .groupBy("word", "article_key").agg(F.count_if(F.col("part") == 0).alias("in_headline"),
+                                                 F.count_if(F.col("part") == 1).alias("in_description")))
+    # Saved first, the words have a known size. Spark would overrate it and deal out all rows by their words for the join.
+    words = f"{run_folder(articles.sparkSession, 'search_index')}/words"
+    found.groupBy("word").agg(F.count("*").alias("articles")).write.parquet(words)
+    return found.join(articles.sparkSession.read.parquet(words), "word").select("word", "article_key", "in_headline", "in_description", "articles")

@@ -1,0 +1,23 @@
+"""The word index of the article archive."""
+
+import re
+
+from cohortkit.operators.articles import search_index
+
+ARTICLES = "article_key string, headline string, short_description string"
+
+
+def test_texts_are_dealt_out_by_article_not_their_words(spark):
+    """Each word with its article's key beside it takes many times the room of the texts."""
+    plan = search_index(spark.createDataFrame([("a", "Rain", "More rain")], ARTICLES))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(article_key" in plan
+    assert not re.search(r"hashpartitioning\(word#\d+, article_key", plan)
+
+
+def test_repeated_and_missing_keys_and_texts(spark):
+    """Articles that share a key, or have none, are one; texts without words count for nothing."""
+    rows = [("a", "Rain, RAIN!", "Sun"), ("a", "Sun", None), ("b", None, "rain"), (None, "Rain", ""), (None, "Rain", "Café"),
+            ("c", None, None), ("d", "", "?!")]
+    found = search_index(spark.createDataFrame(rows, ARTICLES).repartition(3))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("rain", "a", 2, 0, 3), ("sun", "a", 1, 1, 1), ("rain", "b", 0, 1, 3), ("rain", None, 2, 0, 3), ("café", None, 0, 1, 1)], key=str)
