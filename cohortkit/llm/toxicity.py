@@ -9,11 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.session import run_folder
-
 BITS = 18
 BUCKETS = 1 << BITS
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
@@ -213,6 +212,19 @@ def _probably_marked(texts: DataFrame, marked: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select("id", "text")
 
 
+def _labelled_texts(texts: DataFrame, marked: DataFrame, shards: int) -> DataFrame:
+    """The first text of each id in ``marked`` with its label ``y`` and its ``shard``.
+
+    Texts meet their labels where their shard is, so they are dealt out once, for this and for fitting.
+    """
+    both = _probably_marked(texts, marked).select("id", "text", F.lit(None).cast("int").alias("y"), F.lit(True).alias("found")).union(
+        marked.select("id", F.lit(None).cast("string"), "y", F.lit(False)))
+    shard = F.pmod(F.xxhash64(F.xxhash64("id")), F.lit(shards))
+    return (both.withColumn("shard", shard).repartition("shard").groupBy("shard", "id")
+            .agg(F.min("text").alias("text"), F.bool_or("found").alias("found"), F.collect_set("y").alias("labels"))
+            .where("found").select("shard", "id", "text", F.explode("labels").alias("y")))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          label_col: str = "toxic", shard_rows: int = 4000) -> ToxicityModel:
     """Train on the whole texts of all labelled documents: hashed word embeddings, filters one to three words wide,
@@ -226,17 +238,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     Rows without an id or a label are left out; null texts are empty ones; of several texts with one id the
     first in order counts.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "toxicity")
+    spark, place = docs.sparkSession, F.xxhash64("id")
+    back = F.pmod(place, F.lit(5)) == 0
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).dropna().distinct()
-    texts = _probably_marked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), marked).join(marked, "id")
-    place = F.xxhash64("id")
-    (texts.groupBy("id", "y").agg(F.min("text").alias("text"))
-     .select("y", "text", place.alias("place"), (F.pmod(place, F.lit(5)) == 0).alias("back")).write.parquet(folder))
-    rows, model = spark.read.parquet(folder), _untrained()
-    fitted = rows.where(~F.col("back"))
-    sizes = {r.y: r.n for r in fitted.groupBy("y").agg(F.count("*").alias("n")).collect()}
+    sizes = {r.y: r.n for r in docs.select(F.col(id_col).alias("id")).join(marked, "id").where(~back)
+             .groupBy("y").agg(F.count_distinct("id").alias("n")).collect()}
+    model = _untrained()
     if len(sizes) < 2:
         return model
+    shards = max(1, round(sum(sizes.values()) / shard_rows))
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = _labelled_texts(texts, marked, shards).withColumns({"place": place, "back": back}).drop("id").persist(StorageLevel.DISK_ONLY)
+    fitted = rows.where(~F.col("back"))
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros((2, 2 * BUCKETS), np.int64)
@@ -252,7 +266,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     toxic[counted["slot"]], clean[counted["slot"]] = counted["toxic"], counted["clean"]
     _start_from_counts(model, toxic, clean, sizes[1], sizes[0])
     start, heavier = spark.sparkContext.broadcast(model), min(8.0, sizes[0] / sizes[1])
-    shards = max(1, round(sum(sizes.values()) / shard_rows))
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part, own = part.sort_values("place"), copy.deepcopy(start.value)
@@ -262,7 +275,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
         return pd.DataFrame({"slot": slots} | {f"w{i}": change[slots, i] for i in range(SIZE)})
 
     columns = [f"w{i}" for i in range(SIZE)]
-    changes = (fitted.groupBy(F.pmod(F.xxhash64("place"), F.lit(shards))).applyInPandas(fit, ", ".join(["slot long", *(f"{c} float" for c in columns)]))
+    changes = (fitted.groupBy("shard").applyInPandas(fit, ", ".join(["slot long", *(f"{c} float" for c in columns)]))
                .groupBy("slot").agg(*[F.avg(c).alias(c) for c in columns]).toPandas())
     weights = _weights(model)
     weights[changes["slot"]] += changes[columns].to_numpy(np.float32)
@@ -277,6 +290,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 
     found = (rows.select("text", "y", "back").mapInPandas(judge, "y int, back boolean, language int, logit double")
              .groupBy("y", "back", "language", "logit").agg(F.count("*").alias("n")).toPandas())
+    rows.unpersist()
     back = found[found["back"]]
     model.thresholds[:] = _best_cut(back if back["y"].any() else found)
     for g, own in back.groupby("language"):

@@ -4,12 +4,13 @@ import random
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortkit.llm.language import identify_languages, ngram_counts, train_language_model
 from cohortkit.llm.pages import extract_main_text, fit_page_model, labelled_pages, read_page
 from cohortkit.llm.quality import STATS, binomial_tail, cutoff, quality_verdicts, text_stats
 from cohortkit.llm.sampling import sample_per_label
-from cohortkit.llm.toxicity import read_words, score_toxicity, train_toxicity_model
+from cohortkit.llm.toxicity import _labelled_texts, read_words, score_toxicity, train_toxicity_model
 
 ALPHABETS = {"aa": "abcdeio", "bb": "stuvwxyz", "cc": "éèçklmn"}
 
@@ -186,3 +187,13 @@ def test_broken_markup_takes_linear_time():
         assert time.process_time() - begun < 5, part
     assert model.main_text("<article>One<!-- never closed <p>two") == "One"
     assert model.main_text("<article>One<!--> two<!-- x --!> three") == "One two three"
+
+
+def test_labelled_texts_are_dealt_out_once_for_their_labels_and_for_fitting(spark):
+    texts = spark.createDataFrame([("a", "b text"), ("a", "a text"), ("b", None), ("c", "unlabelled"), (None, "no id"), ("e", "e text")],
+                                  "id string, text string").repartition(3)
+    marked = spark.createDataFrame([("a", 1), ("b", 0), ("d", 1), ("e", 0), ("e", 1)], "id string, y int")
+    rows = _labelled_texts(texts, marked, shards=3)
+    assert sorted((r.id, r.text or "", r.y) for r in rows.collect()) == [("a", "a text", 1), ("b", "", 0), ("e", "e text", 0), ("e", "e text", 1)]
+    plan = rows.groupBy("shard").agg(F.max("text"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(shard") == 1 and "Exchange hashpartitioning(id" not in plan
